@@ -136,3 +136,18 @@ def compliance_report(facts: DataFrame, missing: DataFrame | None = None,
     return report.withColumn("violations", total).withColumn(
         "status", F.when(F.col("violations") == 0, "compliant").otherwise("non-compliant")
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# operators above.
+
+MISSING_PACKAGES_SQL = """
+SELECT h.host, p.package
+FROM (SELECT DISTINCT host FROM host_facts) h,
+     (VALUES ('curl'), ('wget'), ('git'), ('jq'), ('htop'), ('net-tools'), ('sysstat'), ('unzip')) p(package)
+WHERE NOT EXISTS (SELECT 1 FROM host_facts f WHERE f.host = h.host AND f.kind = 'package' AND f.name = p.package)
+"""
+
+BANNED_PACKAGES_SQL = """
+SELECT DISTINCT host, name AS package FROM host_facts WHERE kind = 'package' AND name IN ('telnet', 'rsh-client')
+"""

@@ -407,3 +407,86 @@ def shift_report(samples: DataFrame, services: DataFrame, containers: DataFrame,
     for part in (memory, load, svc, ctr, cluster, fleet_slo, docs):
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# operators above.
+
+DISK_HEALTH_SQL = """
+SELECT host, timezone('UTC', ts) AS ts, disk_pct,
+       CASE WHEN disk_pct > 85 THEN 'critical' WHEN disk_pct > 70 THEN 'warning' ELSE 'info' END AS level
+FROM host_samples WHERE disk_pct IS NOT NULL
+"""
+
+MEMORY_HEALTH_SQL = """
+SELECT host, timezone('UTC', ts) AS ts, memory_pct,
+       CASE WHEN memory_pct > 90 THEN 'critical' WHEN memory_pct > 75 THEN 'warning' ELSE 'info' END AS level
+FROM host_samples WHERE memory_pct IS NOT NULL
+"""
+
+CLUSTER_HEALTH_SQL = """
+SELECT host, timezone('UTC', ts) AS ts, status,
+       CASE WHEN status = 'green' THEN 'info' WHEN status = 'yellow' THEN 'warning' ELSE 'critical' END AS level
+FROM cluster_states
+"""
+
+LATEST_HOST_STATE_SQL = """
+SELECT host, timezone('UTC', ts) AS ts, disk_pct, memory_pct, load1 FROM (
+  SELECT *, row_number() OVER (PARTITION BY host ORDER BY ts DESC, memory_pct DESC NULLS LAST,
+                               disk_pct DESC NULLS LAST, load1 DESC NULLS LAST) AS r
+  FROM host_samples
+) WHERE r = 1
+"""
+
+FLEET_HEALTH_SUMMARY_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY host ORDER BY ts DESC, memory_pct DESC NULLS LAST,
+                                 disk_pct DESC NULLS LAST, load1 DESC NULLS LAST) AS r
+    FROM host_samples
+  ) WHERE r = 1
+), levels AS (
+  SELECT 'disk' AS "check", CASE WHEN disk_pct IS NULL THEN 'unknown' WHEN disk_pct > 85 THEN 'critical'
+         WHEN disk_pct > 70 THEN 'warning' ELSE 'info' END AS level FROM latest
+  UNION ALL
+  SELECT 'memory', CASE WHEN memory_pct IS NULL THEN 'unknown' WHEN memory_pct > 90 THEN 'critical'
+         WHEN memory_pct > 75 THEN 'warning' ELSE 'info' END FROM latest
+)
+SELECT "check", level, CAST(count(*) AS BIGINT) AS hosts FROM levels GROUP BY 1, 2
+"""
+
+SERVICE_RESTART_OUTCOMES_SQL = """
+SELECT service, down_readings, restarted_ok, restart_failed, no_outcome,
+       CASE WHEN restarted_ok + restart_failed > 0
+            THEN CAST(restarted_ok AS DOUBLE) * 100 / CAST(restarted_ok + restart_failed AS DOUBLE) END AS success_pct
+FROM (SELECT service,
+             CAST(count(*) FILTER (WHERE active = false) AS BIGINT) AS down_readings,
+             CAST(count(*) FILTER (WHERE active = false AND restart_ok = true) AS BIGINT) AS restarted_ok,
+             CAST(count(*) FILTER (WHERE active = false AND restart_ok = false) AS BIGINT) AS restart_failed,
+             CAST(count(*) FILTER (WHERE active = false AND restart_ok IS NULL) AS BIGINT) AS no_outcome
+      FROM service_states GROUP BY service)
+"""
+
+STALE_HOSTS_SQL = """
+SELECT host, timezone('UTC', last_seen) AS last_seen,
+       CAST(epoch_us(as_of) - epoch_us(last_seen) AS DOUBLE) / 60e6 AS silent_minutes
+FROM (SELECT host, max(ts) AS last_seen FROM host_samples GROUP BY host),
+     (SELECT max(ts) AS as_of FROM host_samples)
+WHERE last_seen < as_of - INTERVAL 10 MINUTE
+"""
+
+SERVICE_HEALTH_SQL = """
+WITH hosts AS (SELECT DISTINCT host FROM service_states),
+wanted AS (SELECT host, service FROM hosts, (VALUES ('docker'), ('filebeat'), ('apache2')) s(service)),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY host, service
+                                 ORDER BY ts DESC, COALESCE(active, false) ASC, restart_ok IS NULL DESC,
+                                          restart_ok DESC NULLS LAST) AS r
+    FROM service_states WHERE service IN ('docker', 'filebeat', 'apache2')
+  ) WHERE r = 1
+)
+SELECT w.host, w.service, timezone('UTC', l.ts) AS ts, l.active, l.restart_ok,
+       CASE WHEN l.active = true THEN 'info' ELSE 'critical' END AS level
+FROM wanted w LEFT JOIN latest l ON w.host = l.host AND w.service = l.service
+"""

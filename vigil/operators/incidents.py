@@ -211,3 +211,98 @@ def noisiest_address(by_ip: DataFrame) -> DataFrame:
     return ranked.select(F.col("ip").alias("top_ip"), F.col("errors").alias("top_ip_errors"))
 
 
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# operators above. ORIGIN_SQL is the address classification as an expression.
+
+_ADDR = r"regexp_replace(ip, '^\s+|\s+$', '', 'g')"
+_PART = r"TRY_CAST(regexp_extract(" + _ADDR + r", '^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$', {i}) AS INTEGER)"
+_IS_V4 = (
+    r"(regexp_matches(" + _ADDR + r", '^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$') AND "
+    + " AND ".join(_PART.replace("{i}", str(i)) + " <= 255" for i in (1, 2, 3, 4)) + ")"
+)
+ORIGIN_SQL = (
+    "CASE WHEN contains(" + _ADDR + ", ':') THEN 'External' "
+    "WHEN " + _IS_V4 + " AND (" + _PART.replace("{i}", "1") + " = 10 OR (" + _PART.replace("{i}", "1") + " = 172 AND "
+    + _PART.replace("{i}", "2") + " BETWEEN 16 AND 31) OR (" + _PART.replace("{i}", "1") + " = 192 AND "
+    + _PART.replace("{i}", "2") + " = 168)) THEN 'Internal' "
+    "WHEN " + _IS_V4 + " THEN 'External' ELSE NULL END"
+)
+
+CLASSIFY_IP_ORIGIN_SQL = f"""
+SELECT timezone('UTC', "timestamp") AS "timestamp", ip, method, endpoint, status, response_ms, bytes,
+       is_error, timezone('UTC', ingested_at) AS ingested_at, {ORIGIN_SQL} AS origin
+FROM api_requests
+"""
+
+ERRORS_BY_IP_SQL = f"""
+SELECT ip, errors, CAST(errors AS DOUBLE) * 100 / CAST(sum(errors) OVER () AS DOUBLE) AS share_pct,
+       {ORIGIN_SQL} AS origin
+FROM (SELECT ip, CAST(count(*) AS BIGINT) AS errors FROM api_requests
+      WHERE is_error AND ip IS NOT NULL GROUP BY ip)
+"""
+
+ERROR_ORIGIN_SHARE_SQL = f"""
+SELECT origin, errors, CAST(errors AS DOUBLE) * 100 / CAST(sum(errors) OVER () AS DOUBLE) AS pct
+FROM (SELECT {ORIGIN_SQL} AS origin, CAST(count(*) AS BIGINT) AS errors FROM api_requests
+      WHERE is_error GROUP BY 1)
+"""
+
+ERROR_LATENCY_RANGE_SQL = """
+SELECT ip, CAST(count(*) AS BIGINT) AS errors, min(response_ms) AS min_response_ms,
+       max(response_ms) AS max_response_ms
+FROM api_requests WHERE is_error GROUP BY ip
+"""
+
+INCIDENT_IMPACT_SQL = """
+SELECT f.function, CAST(count(r.endpoint) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE r.is_error) AS BIGINT) AS failures
+FROM (VALUES ('/api/transfer', 'payment transfers'), ('/api/login', 'logins')) f(endpoint, function)
+LEFT JOIN api_requests r ON r.endpoint = f.endpoint
+GROUP BY f.function
+"""
+
+WRONG_METHOD_CALLS_SQL = """
+SELECT ip, endpoint, method, CAST(count(*) AS BIGINT) AS failures FROM api_requests
+WHERE is_error AND endpoint IN ('/api/login', '/api/transfer') AND method IS NOT NULL AND method <> 'POST'
+GROUP BY ip, endpoint, method
+"""
+
+CLIENT_ACTIVITY_PROFILE_SQL = f"""
+SELECT ip, requests, errors, CAST(errors AS DOUBLE) * 100 / CAST(requests AS DOUBLE) AS error_pct,
+       endpoints, first_seen, last_seen, {ORIGIN_SQL} AS origin
+FROM (SELECT ip, CAST(count(*) AS BIGINT) AS requests,
+             CAST(count(*) FILTER (WHERE is_error) AS BIGINT) AS errors,
+             CAST(count(DISTINCT endpoint) AS BIGINT) AS endpoints,
+             timezone('UTC', min("timestamp")) AS first_seen, timezone('UTC', max("timestamp")) AS last_seen
+      FROM api_requests WHERE ip IS NOT NULL GROUP BY ip)
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT day, rows, late_rows, CAST(late_rows AS DOUBLE) * 100 / CAST(rows AS DOUBLE) AS late_pct, max_delay_s
+FROM (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
+             CAST(count(*) FILTER (WHERE ingested_at > "timestamp" + INTERVAL 5 MINUTE) AS BIGINT) AS late_rows,
+             CAST(max(epoch_us(ingested_at) - epoch_us("timestamp")) AS DOUBLE) / 1e6 AS max_delay_s
+      FROM api_requests GROUP BY 1)
+"""
+
+INCIDENT_CONTEXT_SQL = """
+WITH a AS (
+  SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS bucket_start, CAST(count(*) AS BIGINT) AS requests,
+         CAST(count(*) FILTER (WHERE is_error) AS BIGINT) AS errors
+  FROM api_requests GROUP BY 1
+), c AS (
+  SELECT date_trunc('hour', timezone('UTC', ts)) AS bucket_start,
+         CAST(count(*) FILTER (WHERE status IS NULL OR status NOT IN ('green', 'yellow')) AS BIGINT) AS cluster_bad
+  FROM cluster_states GROUP BY 1
+), s AS (
+  SELECT date_trunc('hour', timezone('UTC', ts)) AS bucket_start,
+         CAST(count(*) FILTER (WHERE active = false) AS BIGINT) AS service_down
+  FROM service_states GROUP BY 1
+)
+SELECT a.bucket_start, requests, errors,
+       CAST(requests - errors AS DOUBLE) * 100 / CAST(requests AS DOUBLE) AS availability_pct,
+       COALESCE(cluster_bad, 0) AS cluster_bad, COALESCE(service_down, 0) AS service_down
+FROM a LEFT JOIN c ON a.bucket_start = c.bucket_start LEFT JOIN s ON a.bucket_start = s.bucket_start
+"""

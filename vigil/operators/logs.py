@@ -235,7 +235,7 @@ def dedupe_log_lines(lines: DataFrame) -> DataFrame:
     """
     keyed = lines.filter(F.col("offset").isNotNull())
     first = keyed.groupBy("host", "source", "offset", "message").agg(
-        F.min(F.struct("ingest_ts", "log_type")).alias("first")
+        F.min(F.struct("ingest_ts", F.col("log_type").isNull().alias("untyped"), "log_type")).alias("first")
     )
     kept_files = first.select(
         "host", "source", "offset", F.col("first.log_type").alias("log_type"),
@@ -313,3 +313,34 @@ def merge_shipped_and_requests(lines: DataFrame, requests: DataFrame) -> DataFra
         *RAW_COLUMNS, "timestamp", "ip", "method", "endpoint", "status",
         "response_ms", "bytes", "is_error", "ingested_at", "origin",
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# operators above.
+
+LOG_VOLUME_BY_HOST_DAY_SQL = """
+SELECT host, log_type, CAST(timezone('UTC', ingest_ts) AS DATE) AS day, CAST(count(*) AS BIGINT) AS lines,
+       CAST(COALESCE(sum(octet_length(encode(message))), 0) AS BIGINT) AS bytes
+FROM log_lines GROUP BY 1, 2, 3
+"""
+
+DOCUMENT_COUNTS_SQL = """
+WITH i AS (
+  SELECT COALESCE(log_type, 'unknown') || '-' || strftime(timezone('UTC', ingest_ts), '%Y.%m.%d') AS index
+  FROM log_lines
+  UNION ALL
+  SELECT 'nginx-logs' FROM api_requests
+)
+SELECT index, CAST(count(*) AS BIGINT) AS docs FROM i GROUP BY ROLLUP (index)
+"""
+
+DEDUPE_LOG_LINES_SQL = """
+SELECT host, source, "offset", log_type, message, timezone('UTC', ingest_ts) AS ingest_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY host, source, "offset", message
+                               ORDER BY ingest_ts, log_type IS NULL, log_type) AS r
+  FROM log_lines WHERE "offset" IS NOT NULL
+) WHERE r = 1
+UNION ALL
+SELECT DISTINCT host, source, "offset", log_type, message, timezone('UTC', ingest_ts) FROM log_lines
+WHERE "offset" IS NULL
+"""

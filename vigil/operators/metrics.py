@@ -99,3 +99,37 @@ def target_uptime(targets: DataFrame, samples: DataFrame) -> DataFrame:
         "target", "job_name", n.alias("samples"),
         F.when(n > 0, F.col("up_samples") * 100.0 / n).alias("up_pct"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# operators above. DuckDB, like Spark, orders NaN above every number; NaN
+# is recognised by its text, since DuckDB's isnan misses some NaN encodings.
+
+LABEL_METRIC_SAMPLES_SQL = """
+SELECT t.job_name AS job, s.instance, s.metric, s.step_ts, timezone('UTC', s.ts) AS ts, s.value FROM (
+  SELECT *, row_number() OVER (PARTITION BY instance, metric, step_ts ORDER BY ts DESC, value DESC) AS r
+  FROM (SELECT *, make_timestamp(epoch_us(ts) - epoch_us(ts) % 15000000) AS step_ts FROM metric_samples)
+) s LEFT JOIN scrape_targets t ON t.target = s.instance
+WHERE r = 1
+"""
+
+METRIC_DOWNSAMPLE_SQL = """
+WITH d AS (
+  SELECT DISTINCT ts, instance, metric, value FROM metric_samples WHERE lower(CAST(value AS VARCHAR)) NOT LIKE '%nan%'
+), b AS (
+  SELECT *, make_timestamp(epoch_us(ts) - epoch_us(ts) % 300000000) AS bucket_start FROM d
+)
+SELECT instance, metric, bucket_start, CAST(count(*) AS BIGINT) AS samples, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS avg_value, arg_max(value, (ts, value)) AS last_value
+FROM b GROUP BY instance, metric, bucket_start
+"""
+
+TARGET_UPTIME_SQL = """
+SELECT t.target, t.job_name, CAST(count(s.value) AS BIGINT) AS samples,
+       CASE WHEN count(s.value) > 0
+            THEN CAST(count(*) FILTER (WHERE s.value = 1) AS DOUBLE) * 100 / CAST(count(s.value) AS DOUBLE) END
+         AS up_pct
+FROM scrape_targets t
+LEFT JOIN (SELECT * FROM metric_samples WHERE metric = 'up' AND lower(CAST(value AS VARCHAR)) NOT LIKE '%nan%') s ON s.instance = t.target
+GROUP BY t.target, t.job_name
+"""

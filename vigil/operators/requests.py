@@ -102,3 +102,53 @@ def errors_by_endpoint(requests: DataFrame, size: int = 10) -> DataFrame:
 def request_columns(df: DataFrame) -> DataFrame:
     """The request-event columns, in their declared order."""
     return df.select(*REQUEST_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# operators above. Timestamps are returned as naive UTC values.
+
+ERROR_COUNT_SQL = """
+SELECT CAST(count(*) FILTER (WHERE is_error) AS BIGINT) AS errors FROM api_requests
+"""
+
+ERROR_ALERT_SQL = """
+SELECT errors, CAST(2 AS BIGINT) AS threshold, CASE WHEN errors > 2 THEN 'ALERT' ELSE 'OK' END AS verdict
+FROM (SELECT CAST(count(*) FILTER (WHERE is_error) AS BIGINT) AS errors FROM api_requests)
+"""
+
+ERRORS_BY_ENDPOINT_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, endpoint, errors FROM (
+  SELECT endpoint, errors, row_number() OVER (ORDER BY errors DESC, endpoint ASC) AS rank
+  FROM (SELECT endpoint, CAST(count(*) AS BIGINT) AS errors FROM api_requests
+        WHERE is_error AND endpoint IS NOT NULL GROUP BY endpoint)
+) WHERE rank <= 10
+"""
+
+STATUS_BREAKDOWN_SQL = """
+SELECT status, CAST(count(*) AS BIGINT) AS requests FROM api_requests WHERE status IS NOT NULL GROUP BY status
+"""
+
+REQUESTS_PER_ENDPOINT_SQL = """
+SELECT endpoint, CAST(count(*) AS BIGINT) AS requests FROM api_requests
+WHERE endpoint IS NOT NULL GROUP BY endpoint
+"""
+
+ERROR_REQUESTS_SQL = """
+SELECT timezone('UTC', "timestamp") AS "timestamp", ip, method, endpoint, status, response_ms, bytes,
+       is_error, timezone('UTC', ingested_at) AS ingested_at
+FROM api_requests WHERE is_error = true
+"""
+
+FLAG_ERRORS_SQL = """
+SELECT timezone('UTC', "timestamp") AS "timestamp", ip, method, endpoint, status, response_ms, bytes,
+       status >= 400 AS is_error, timezone('UTC', ingested_at) AS ingested_at
+FROM api_requests
+"""
+
+REQUESTS_IN_RANGE_SQL = """
+SELECT timezone('UTC', "timestamp") AS "timestamp", ip, method, endpoint, status, response_ms, bytes,
+       is_error, timezone('UTC', ingested_at) AS ingested_at
+FROM api_requests
+WHERE timezone('UTC', "timestamp") >= TIMESTAMP '2026-04-06 20:00:00'
+  AND timezone('UTC', "timestamp") < TIMESTAMP '2026-04-06 22:00:00'
+"""

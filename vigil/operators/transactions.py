@@ -72,3 +72,43 @@ def transaction_failure_by_type_hour(transactions: DataFrame) -> DataFrame:
         F.count_if(failed_status(F.col("status"))).cast("long").alias("failed"),
     )
     return agg.withColumn("failure_pct", safe_pct(F.col("failed"), F.col("total")))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# operators above.
+
+TRANSACTION_STATUS_SHARE_SQL = """
+SELECT status, count, CAST((count * 20000 + total) // (2 * total) AS DOUBLE) / 100 AS percentage
+FROM (SELECT status, CAST(count(*) AS BIGINT) AS count, CAST(sum(count(*)) OVER () AS BIGINT) AS total
+      FROM bank_transactions GROUP BY status)
+"""
+
+FAILED_TRANSACTIONS_SQL = """
+SELECT account_number, transaction_type, amount, error_message, timezone('UTC', created_at) AS created_at
+FROM bank_transactions WHERE status = 'failed'
+"""
+
+CUSTOMERS_WITH_FAILURES_SQL = """
+SELECT c.full_name, c.account_number, c.balance, CAST(count(t.id) AS BIGINT) AS total_transactions,
+       CAST(count(*) FILTER (WHERE t.status = 'failed') AS BIGINT) AS failed_transactions
+FROM customers c LEFT JOIN bank_transactions t ON c.account_number = t.account_number
+GROUP BY c.id, c.full_name, c.account_number, c.balance
+HAVING count(*) FILTER (WHERE t.status = 'failed') > 0
+"""
+
+FAILED_TRANSACTION_REASONS_SQL = r"""
+SELECT regexp_replace(error_message, '^\s+|\s+$', '', 'g') AS reason, CAST(count(*) AS BIGINT) AS failures,
+       CAST(count(DISTINCT account_number) AS BIGINT) AS accounts,
+       CAST(sum(amount) AS DECIMAL(28, 2)) AS amount_total
+FROM bank_transactions WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'failed'
+GROUP BY 1
+"""
+
+TRANSACTION_FAILURE_BY_TYPE_HOUR_SQL = r"""
+SELECT transaction_type, bucket_start, total, failed, CAST(failed AS DOUBLE) * 100 / CAST(total AS DOUBLE) AS failure_pct
+FROM (SELECT lower(regexp_replace(transaction_type, '^\s+|\s+$', '', 'g')) AS transaction_type,
+             date_trunc('hour', timezone('UTC', created_at)) AS bucket_start, CAST(count(*) AS BIGINT) AS total,
+             CAST(count(*) FILTER (WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'failed') AS BIGINT)
+               AS failed
+      FROM bank_transactions WHERE created_at IS NOT NULL GROUP BY 1, 2)
+"""
