@@ -34,29 +34,40 @@ def stream_log_pipeline(lines: DataFrame, out: str, checkpoint: str,
 
 
 def stream_dedupe_log_lines(lines: DataFrame, out: str, checkpoint: str, horizon: str = "1 hour",
-                            trigger: dict | None = None) -> StreamingQuery:
+                            buckets: int = 256, trigger: dict | None = None) -> StreamingQuery:
     """Drop shipper re-deliveries with bounded state, keeping each line's first delivery.
 
     A line is (host, source, offset, message) when it has an offset, else all
-    its columns. Per line the state holds only the ingest time of the last
-    kept copy; a copy is dropped when it comes at most ``horizon`` after it.
-    State expires by event-time timeout once the watermark on ``ingest_ts``
-    passes that time plus ``horizon``, so it holds one timestamp per line
-    seen within about two horizons.
+    its columns. Taking rows in ingest order, a copy is dropped when a kept
+    copy of the same line came at most ``horizon`` earlier.
+
+    Each line is reduced to a 128-bit hash in the JVM and spread over
+    ``buckets`` state groups by that hash, so a host that ships a large share
+    of the lines still spreads over every bucket. Per bucket, the state holds
+    (hash, last kept ingest time) for lines kept within the last horizon
+    only; entries older than the watermark minus ``horizon`` can no longer
+    drop anything and are pruned. One Python call handles a bucket's rows of
+    a micro-batch with vectorised pandas. ``buckets`` must stay the same
+    across restarts of one checkpoint.
     """
     horizon_us = int(interval_seconds(horizon) * 1_000_000)
-    keyed = lines.withColumn(
-        "k_log_type", F.when(F.col("offset").isNull(), F.col("log_type"))
-    ).withColumn(
-        "k_ingest_ts", F.when(F.col("offset").isNull(), F.col("ingest_ts"))
-    )
-    keys = ["host", "source", "offset", "message", "k_log_type", "k_ingest_ts"]
+    off = F.col("offset").isNull()
+    key_cols = [
+        F.col("host"), F.col("source"), F.col("offset"), F.col("message"),
+        F.when(off, F.col("log_type")), F.when(off, F.col("ingest_ts")),
+    ]
+    keyed = lines.select(
+        *RAW_COLUMNS,
+        F.xxhash64(F.lit("line-a"), *key_cols).alias("key_a"),
+        F.xxhash64(F.lit("line-b"), *key_cols).alias("key_b"),
+    ).withColumn("bucket", F.pmod(F.col("key_a"), F.lit(buckets)))
     out_schema = LOG_LINES.simpleString().replace("struct<", "").rstrip(">")
     deduped = (
         keyed.withWatermark("ingest_ts", horizon)
-        .groupBy(*keys)
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _first_delivery(horizon_us), out_schema, "kept_us long", "append", "EventTimeTimeout"
+            _first_delivery(horizon_us), out_schema,
+            "key_a array<long>, key_b array<long>, kept_us array<long>", "append", "EventTimeTimeout",
         )
     )
     writer = (
@@ -79,30 +90,56 @@ def _first_delivery(horizon_us: int):
     columns = list(RAW_COLUMNS)
 
     def keep_first(key, batches, state):
+        import numpy as np
         import pandas as pd
 
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        if state.exists:
+            a, b, kept = state.get
+            known = pd.DataFrame({"key_a": list(a), "key_b": list(b), "prev_us": list(kept)})
+        else:
+            known = pd.DataFrame({"key_a": [], "key_b": [], "prev_us": []}, dtype="int64")
+
+        def save(table):
+            table = table[table["prev_us"] >= watermark_us - horizon_us]
+            if len(table) == 0:
+                state.remove()
+                return
+            state.update((table["key_a"].tolist(), table["key_b"].tolist(), table["prev_us"].tolist()))
+            expire_ms = (int(table["prev_us"].min()) + horizon_us) // 1000 + 1
+            state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
+
         if state.hasTimedOut:
-            state.remove()
+            save(known)
             return
-        frames = [b for b in batches]
+        frames = [f for f in batches if len(f)]
         if not frames:
+            save(known)
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values("ingest_ts", kind="stable")
-        kept_us = state.get[0] if state.exists else None
+        rows = pd.concat(frames, ignore_index=True)
         stamps = pd.to_datetime(rows["ingest_ts"], utc=True)
-        ts_us = (stamps.astype("int64") // 1000).tolist()
-        keep = []
-        for t in ts_us:
-            if kept_us is None or t - kept_us > horizon_us:
-                keep.append(True)
-                kept_us = t
-            else:
-                keep.append(False)
-        state.update((int(kept_us),))
-        expire_ms = (kept_us + horizon_us) // 1000 + 1
-        state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
-        kept = rows[keep]
-        if len(kept):
-            yield kept[columns]
+        rows["ts_us"] = stamps.astype("int64") // 1000
+        rows = rows.sort_values("ts_us", kind="stable").reset_index(drop=True)
+        rows = rows.merge(known, on=["key_a", "key_b"], how="left")
+        single = (rows.groupby(["key_a", "key_b"])["ts_us"].transform("size") == 1).to_numpy()
+        ts = rows["ts_us"].to_numpy()
+        prev = rows["prev_us"].to_numpy(dtype="float64")
+        keep = single & (np.isnan(prev) | (ts - prev > horizon_us))
+        # Lines with several copies in this batch: walk them in ingest order.
+        for _, group in rows[~single].groupby(["key_a", "key_b"], sort=False):
+            last = group["prev_us"].iloc[0]
+            last = None if pd.isna(last) else int(last)
+            for idx, t in zip(group.index, group["ts_us"]):
+                if last is None or t - last > horizon_us:
+                    keep[idx] = True
+                    last = int(t)
+        kept_rows = rows[keep]
+        newest = kept_rows.groupby(["key_a", "key_b"], as_index=False)["ts_us"].max().rename(
+            columns={"ts_us": "prev_us"})
+        merged = pd.concat([known, newest], ignore_index=True)
+        merged = merged.groupby(["key_a", "key_b"], as_index=False)["prev_us"].max()
+        save(merged.astype("int64"))
+        if len(kept_rows):
+            yield kept_rows[columns]
 
     return keep_first
