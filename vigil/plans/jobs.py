@@ -299,7 +299,7 @@ def compliance_audit(spark: SparkSession, facts: DataFrame, violations_table: st
     )
     (
         report.withColumn("host_key", F.col("host"))
-        .repartition("host_key")
+        .hint("rebalance", "host_key")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("host_key")
@@ -373,7 +373,7 @@ def metric_ingest(spark: SparkSession, samples: DataFrame, targets: DataFrame, t
         F.max(F.struct("ts", "value", "job", "job_part", "day")).alias("w")
     ).select("w.job", "instance", "metric", "step_ts", "w.ts", "w.value", "w.job_part", "w.day").checkpoint()
     (
-        merged.repartition(*_METRIC_PARTS)
+        merged.hint("rebalance", *_METRIC_PARTS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*_METRIC_PARTS)

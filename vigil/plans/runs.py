@@ -23,11 +23,15 @@ INCIDENT_FIXED_AT = "2026-04-06 22:00:00"
 
 
 def _session(spark: SparkSession) -> SparkSession:
+    """UTC session; reliable checkpoints go under the shared folder when one is set."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if not spark.sparkContext.getCheckpointDir():
         from vigil.sources.storage import shared_root
 
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/vigil/rdd-checkpoints")
+        try:
+            spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/vigil/rdd-checkpoints")
+        except RuntimeError:
+            pass  # read-only queries need no checkpoint folder; writing jobs raise in run_folder
     return spark
 
 

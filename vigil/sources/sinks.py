@@ -38,12 +38,13 @@ def _partitioned(records: DataFrame) -> DataFrame:
 def write_daily_logs(records: DataFrame, path: str, mode: str = "append") -> None:
     """Write records with an ``index`` column into day and type folders under ``path``.
 
-    Rows are clustered by partition before the write so each task writes few
-    files per folder.
+    Rows are clustered by folder with a ``rebalance`` hint before the write:
+    each task writes few files, and adaptive execution splits a folder that
+    is too large for one task (a busy day of syslog) across several.
     """
     out = _partitioned(records)
     (
-        out.repartition(LOG_DATE, LOG_KIND)
+        out.hint("rebalance", LOG_DATE, LOG_KIND)
         .write.mode(mode)
         .partitionBy(LOG_DATE, LOG_KIND)
         .parquet(path)
@@ -58,7 +59,7 @@ def replace_daily_logs(records: DataFrame, path: str) -> None:
     """
     out = _partitioned(records)
     (
-        out.repartition(LOG_DATE, LOG_KIND)
+        out.hint("rebalance", LOG_DATE, LOG_KIND)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(LOG_DATE, LOG_KIND)
