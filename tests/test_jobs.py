@@ -74,12 +74,15 @@ def test_json_ingest_splits_good_and_bad(spark, scratch):
     # Made-up tcp lines for the test, including malformed ones.
     msgs = [
         '{"timestamp": "2026-04-06T10:00:00", "ip": "1.2.3.4", "status": 500, "is_error": true}',
-        '﻿ {"timestamp": "2026-04-06T10:00:01", "status": 200, "client": {"ip": "x"}} ',
+        '\ufeff {"timestamp": "2026-04-06T10:00:01", "status": 200, "client": {"ip": "x"}} ',
         '{"timestamp": "2026-04-06T10:00:02", "status": "500"}',
         '{"timestamp": "2026-04-06T10:00:03", "ip": "1.2',
         "",
         "not json",
         '{"ip": "a"} trailing',
+        '{"timestamp": "2026-04-06T10:00:04", "ip": 12}',
+        '{"timestamp": 1775469600, "ip": "a"}',
+        '{"endpoint": {"path": "/x"}}',
     ]
     lines = log_lines(spark, [(None, m) for m in msgs])
     decoded = decode_json_events(lines).collect()
@@ -87,7 +90,7 @@ def test_json_ingest_splits_good_and_bad(spark, scratch):
     assert all(r.status is None for r in decoded if r.corrupt_record is not None)
     good = jobs.json_event_ingest(spark, lines, f"{scratch}/req", f"{scratch}/bad")
     assert good.count() == 2
-    assert spark.read.parquet(f"{scratch}/bad").count() == 5
+    assert spark.read.parquet(f"{scratch}/bad").count() == 8
 
 
 def test_metric_ingest_any_batch_order(spark, scratch):

@@ -39,6 +39,12 @@ def decode_json_events(lines: DataFrame, schema: T.StructType = JSON_REQUEST_EVE
         & F.col("_body").startswith("{")
         & F.col("_body").endswith("}")
     )
+    # Spark's JSON reader turns any token into text for a string or timestamp
+    # field; the JSON type of those fields is checked on the parsed variant.
+    for f in schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.TimestampType)):
+            kind = F.expr(f"schema_of_variant(variant_get(try_parse_json(_body), '$.{f.name}', 'variant'))")
+            ok = ok & F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
     fields = [F.when(ok, F.col(f"_p.{f.name}")).alias(f.name) for f in schema.fields]
     return decoded.select(
         *fields,
