@@ -490,3 +490,46 @@ SELECT w.host, w.service, timezone('UTC', l.ts) AS ts, l.active, l.restart_ok,
        CASE WHEN l.active = true THEN 'info' ELSE 'critical' END AS level
 FROM wanted w LEFT JOIN latest l ON w.host = l.host AND w.service = l.service
 """
+
+HEALTH_EVENT_DAILY_COUNTS_SQL = """
+WITH e AS (
+  SELECT ts, host, 'disk' AS "check",
+         CASE WHEN disk_pct > 85 THEN 'critical' WHEN disk_pct > 70 THEN 'warning' ELSE 'info' END AS level
+  FROM host_samples WHERE disk_pct IS NOT NULL
+  UNION ALL
+  SELECT ts, host, 'memory',
+         CASE WHEN memory_pct > 90 THEN 'critical' WHEN memory_pct > 75 THEN 'warning' ELSE 'info' END
+  FROM host_samples WHERE memory_pct IS NOT NULL
+  UNION ALL
+  SELECT ts, host, 'service', CASE WHEN active THEN 'info' ELSE 'critical' END
+  FROM service_states WHERE service IN ('docker', 'filebeat', 'apache2') AND active IS NOT NULL
+  UNION ALL
+  SELECT ts, host, 'elasticsearch',
+         CASE WHEN status = 'green' THEN 'info' WHEN status = 'yellow' THEN 'warning' ELSE 'critical' END
+  FROM cluster_states
+)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, host, "check", level, CAST(count(*) AS BIGINT) AS events
+FROM e GROUP BY 1, 2, 3, 4
+"""
+
+CONTAINER_HEALTH_SQL = """
+WITH hosts AS (SELECT DISTINCT host FROM container_states),
+wanted AS (SELECT host, container FROM hosts, (VALUES ('elasticsearch'), ('kibana'), ('logstash')) c(container)),
+judged AS (
+  SELECT *, CASE WHEN COALESCE((has_healthcheck = true AND health = 'healthy')
+                               OR (has_healthcheck = false AND running = true), false)
+                 THEN 'PASS' ELSE 'FAIL' END AS verdict
+  FROM container_states WHERE container IN ('elasticsearch', 'kibana', 'logstash')
+),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY host, container
+                                 ORDER BY ts DESC, verdict = 'FAIL' DESC, has_healthcheck DESC NULLS LAST,
+                                          health DESC NULLS LAST, running DESC NULLS LAST) AS r
+    FROM judged
+  ) WHERE r = 1
+)
+SELECT w.host, w.container, timezone('UTC', l.ts) AS ts, l.has_healthcheck, l.health, l.running,
+       COALESCE(l.verdict, 'FAIL') AS verdict
+FROM wanted w LEFT JOIN latest l ON w.host = l.host AND w.container = l.container
+"""
