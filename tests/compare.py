@@ -1,4 +1,4 @@
-"""Bag comparison of Spark results with DuckDB reference SQL.
+"""Bag comparison of Spark results with equivalent DuckDB SQL.
 
 Rows are compared as bags (order ignored). Non-float values must be equal;
 floats are compared with a relative tolerance, since the two engines may sum

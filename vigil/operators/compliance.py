@@ -138,7 +138,7 @@ def compliance_report(facts: DataFrame, missing: DataFrame | None = None,
     )
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# Equivalent SQL (DuckDB dialect) over the stored tables, used to test the
 # operators above.
 
 MISSING_PACKAGES_SQL = """

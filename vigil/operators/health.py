@@ -409,7 +409,7 @@ def shift_report(samples: DataFrame, services: DataFrame, containers: DataFrame,
     return out
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# Equivalent SQL (DuckDB dialect) over the stored tables, used to test the
 # operators above.
 
 DISK_HEALTH_SQL = """

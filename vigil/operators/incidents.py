@@ -213,7 +213,7 @@ def noisiest_address(by_ip: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# Equivalent SQL (DuckDB dialect) over the stored tables, used to test the
 # operators above. ORIGIN_SQL is the address classification as an expression.
 
 _ADDR = r"regexp_replace(ip, '^\s+|\s+$', '', 'g')"

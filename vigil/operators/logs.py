@@ -315,7 +315,7 @@ def merge_shipped_and_requests(lines: DataFrame, requests: DataFrame) -> DataFra
     )
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# Equivalent SQL (DuckDB dialect) over the stored tables, used to test the
 # operators above.
 
 LOG_VOLUME_BY_HOST_DAY_SQL = """

@@ -101,7 +101,7 @@ def target_uptime(targets: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# Equivalent SQL (DuckDB dialect) over the stored tables, used to test the
 # operators above. DuckDB, like Spark, orders NaN above every number; NaN
 # is recognised by its text, since DuckDB's isnan misses some NaN encodings.
 

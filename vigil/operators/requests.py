@@ -104,7 +104,7 @@ def request_columns(df: DataFrame) -> DataFrame:
     return df.select(*REQUEST_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# Equivalent SQL (DuckDB dialect) over the stored tables, used to test the
 # operators above. Timestamps are returned as naive UTC values.
 
 ERROR_COUNT_SQL = """

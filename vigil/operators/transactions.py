@@ -74,7 +74,7 @@ def transaction_failure_by_type_hour(transactions: DataFrame) -> DataFrame:
     return agg.withColumn("failure_pct", safe_pct(F.col("failed"), F.col("total")))
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# Equivalent SQL (DuckDB dialect) over the stored tables, used to test the
 # operators above.
 
 TRANSACTION_STATUS_SHARE_SQL = """
