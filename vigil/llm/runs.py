@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import language, packing, pieces, pii, toxicity
+from vigil.llm.near_duplicates import near_duplicate_groups
 from vigil.llm.shared import fold, prepare_session
 from vigil.sources.tables import table_path
 
@@ -79,3 +80,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     packed = packing.pack_documents(_documents(spark, root), packing.read_tokenizer())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document: shingles of four words, 80 percent in common."""
+    return near_duplicate_groups(_documents(spark, root), words=4)
