@@ -42,7 +42,7 @@ _SEEDS = np.random.default_rng(2024).integers(1, 2**32, (2, BANDS * ROWS), dtype
 _MULTIPLIERS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
     """64-bit hashes of words, kept while a worker runs; emptied by its user when large."""
 
     def __missing__(self, word: bytes) -> int:
@@ -59,7 +59,7 @@ class Shingler:
     """
 
     def __init__(self, words: int, keep: int = 400_000):
-        self.words, self.keep, self.hashes = words, keep, _WordHashes()
+        self.words, self.keep, self.hashes = words, keep, WordHashes()
 
     def shingles(self, text: str | None) -> np.ndarray:
         words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
@@ -120,8 +120,8 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
     return texts.mapInPandas(run, "doc_id long, shingles array<long>")
 
 
-def link_sets(ids: np.ndarray, sets: list[np.ndarray], similarity_pct: int) -> list[tuple[int, int]]:
-    """Links that connect all sets of at least the given similarity, at most one fewer than there are sets."""
+def similar_sets(sets: list[np.ndarray], similarity_pct: int) -> np.ndarray:
+    """Which pairs of a bounded number of sets have at least the given Jaccard similarity."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
     owner = np.repeat(np.arange(n), sizes)
@@ -139,7 +139,13 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], similarity_pct: int) -> l
             dense = np.zeros((n, width), np.float32)
             dense[owner[a:b], column[a:b] - low] = 1
             common += dense @ dense.T
-    linked = 100 * common >= similarity_pct * (sizes[:, None] + sizes[None, :] - common)
+    return 100 * common >= similarity_pct * (sizes[:, None] + sizes[None, :] - common)
+
+
+def link_sets(ids: np.ndarray, sets: list[np.ndarray], similarity_pct: int) -> list[tuple[int, int]]:
+    """Links that connect all sets of at least the given similarity, at most one fewer than there are sets."""
+    n = len(sets)
+    linked = similar_sets(sets, similarity_pct)
     links, left = [], np.ones(n, bool)
     for root in range(n):
         if not left[root]:
@@ -154,21 +160,28 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], similarity_pct: int) -> l
     return links
 
 
-def _links_in_clouds(members: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
-    """Links among the members (doc_id, cloud) of each cloud, two blocks of it at a time."""
+def deal_blocks(members: DataFrame, sets: DataFrame, key: str) -> DataFrame:
+    """Deal the members (``key``, cloud) of each cloud into blocks, and give every two blocks a group.
+
+    A group (cloud, low, high) holds the rows of ``sets`` of at most about ``2 * BLOCK`` members.
+    """
     sizes = members.groupBy("cloud").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = (
-        members.join(sizes, "cloud").join(sets, "doc_id")
-        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    return (
+        members.join(sizes, "cloud").join(sets, key)
+        .withColumn("own", F.pmod(F.xxhash64(key), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cloud", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                "doc_id", "shingles")
+        .select("cloud", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *sets.columns)
     )
 
+
+def _links_in_clouds(members: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """Links among the members (doc_id, cloud) of each cloud, two blocks of it at a time."""
+
     def run(group: pd.DataFrame) -> pd.DataFrame:
         links = link_sets(group["doc_id"].to_numpy(), list(group["shingles"]), similarity_pct)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
+    dealt = deal_blocks(members, sets, "doc_id")
     return dealt.groupBy("cloud", "low", "high").applyInPandas(run, "a long, b long")
 
 

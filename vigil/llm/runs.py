@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import language, packing, pieces, pii, toxicity
+from vigil.llm import fingerprints, language, packing, pieces, pii, toxicity
+from vigil.llm.line_dedup import remove_repeated_lines
 from vigil.llm.near_duplicates import near_duplicate_groups
+from vigil.llm.quality import judge_quality
 from vigil.llm.shared import fold, prepare_session
 from vigil.sources.tables import table_path
 
@@ -85,3 +87,36 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document: shingles of four words, 80 percent in common."""
     return near_duplicate_groups(_documents(spark, root), words=4)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text measures of every document and whether it passes the quality rules."""
+    judged = judge_quality(_documents(spark, root))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy and to the next document.
+
+    The edited copy has its last third replaced by the start of the next document.
+    """
+    paired = fingerprints.with_next_document(_documents(spark, root))
+    third = F.floor(F.length("text") / 3).cast("int")
+    edited = paired.withColumn("edited", F.concat(
+        F.substring(F.col("text"), F.lit(1), F.length("text") - third),
+        F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), third)))
+    edited = fingerprints.add_fingerprint(edited, "edited", "edited_marks")
+    return edited.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), _digest(F.col("edited")).alias("edited_sha256"),
+        fingerprints.fingerprint_text(F.col("fingerprint")).alias("fingerprint"),
+        fingerprints.fingerprint_text(F.col("edited_marks")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_marks")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.coalesce("next_fingerprint", F.array().cast("array<bigint>")))
+        .alias("near_next"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier line of the corpus."""
+    documents = _documents(spark, root).select("doc_id", "text")
+    return remove_repeated_lines(documents).select("doc_id", "n_lines", "n_removed", "text")
