@@ -69,4 +69,4 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     return plain.join(matches, ["url", "fetched_at"], "left").select(
         *plain.columns, host_of(F.col("url")).alias("host"),
         F.coalesce("matched_lists", F.array().cast("array<string>")).alias("matched_lists"),
-        ~F.coalesce("_blocked", F.lit(False)).alias("kept"))
+        (~F.coalesce("_blocked", F.lit(False))).alias("kept"))
