@@ -14,7 +14,6 @@ and only the lines that have an earlier match come out.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,24 +21,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.components import connected_components
-from vigil.llm.near_duplicates import SMALL_BUCKET, WordHashes, deal_blocks, similar_sets
+from vigil.llm.near_duplicates import SMALL_BUCKET, deal_blocks, similar_sets
 from vigil.llm.shared import settle
+from vigil.llm.word_hashes import FACTOR, distinct, hash_words, key_filter, may_hold, mix
 
 TOKEN_WORDS, SIMILARITY_PCT = 5, 80
 # Tokens counted as frequent: those seen this often within one batch of documents, at most so many overall.
 FREQUENT, MAX_FREQUENT = 4, 1 << 16
-KEEP_WORDS = 400_000
 
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _TOKEN_BITS = 44
 _TOKEN = np.uint64((1 << _TOKEN_BITS) - 1)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * _FACTOR
-    return x ^ (x >> np.uint64(29))
-
-
 class LineSets:
     """The token sets of all lines in a batch of texts, as flat arrays in order of line.
 
@@ -48,30 +41,24 @@ class LineSets:
     Lines of fewer than five words have no set.
     """
 
-    def __init__(self, texts: list[str | None], hashes: WordHashes):
-        lines = [[x.split() for x in t.encode("utf-8", "surrogatepass").lower().split(b"\n")] if t else [] for t in texts]
-        if len(hashes) > KEEP_WORDS:
-            hashes.clear()
-        counts = np.fromiter((len(w) for d in lines for w in d), np.int64)
-        words = chain.from_iterable(chain.from_iterable(lines))
-        hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, int(counts.sum()))
-        per_text = np.array([len(d) for d in lines], np.int64)
+    def __init__(self, texts: list[str | None]):
+        hashed, text, line = hash_words(texts)
+        first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (line[1:] != line[:-1])]) if len(text) else text
+        counts = np.diff(np.r_[first, len(text)])
         long = counts >= TOKEN_WORDS
-        text = np.repeat(np.arange(len(texts)), per_text)
-        line = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-        self.text, self.line = text[long], line[long]
+        self.text, self.line = text[first][long], line[first][long]
         number = np.repeat(np.where(long, np.cumsum(long) - 1, -1), counts)
         n = max(0, len(hashed) - TOKEN_WORDS + 1)
         token = np.zeros(n, np.uint64)
         for i in range(TOKEN_WORDS):
-            token = _mix(token + hashed[i:i + n])
+            token = mix(token * FACTOR + hashed[i:i + n])
         whole = (number[:n] == number[len(number) - n:]) & (number[:n] >= 0)
         # One sort puts the tokens of each line together and in order, so that repeated ones can go.
-        both = np.unique(number[:n][whole].astype(np.uint64) << np.uint64(_TOKEN_BITS) | token[whole] & _TOKEN)
+        both = distinct(number[:n][whole].astype(np.uint64) << np.uint64(_TOKEN_BITS) | token[whole] & _TOKEN)
         self.owner, self.token = (both >> np.uint64(_TOKEN_BITS)).astype(np.int64), both & _TOKEN
         self.size = np.bincount(self.owner, minlength=len(self.line))
         self.start = np.cumsum(self.size) - self.size
-        self.key = (np.add.reduceat(_mix(self.token + np.uint64(1)), self.start) if len(self.start)
+        self.key = (np.add.reduceat(mix(self.token + np.uint64(1)), self.start) if len(self.start)
                     else np.zeros(0, np.uint64)).view(np.int64)
 
 
@@ -79,9 +66,8 @@ def _lines(documents: DataFrame) -> DataFrame:
     """A row per line with its set's key; and, with a null line, a row per frequent token and batch."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = LineSets(list(batch["text"]), hashes)
+            sets = LineSets(list(batch["text"]))
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[sets.text], "line": sets.line, "key": sets.key,
                                 "times": 1})
             token, times = np.unique(sets.token, return_counts=True)
@@ -99,11 +85,11 @@ def _prefixes(documents: DataFrame, frequent: pd.DataFrame, similarity_pct: int)
         (ranked["token"].to_numpy(np.int64).view(np.uint64), np.log2(ranked["times"].to_numpy(float) + 1).astype(np.uint64)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, (often, weight) = WordHashes(), shared.value
+        often, weight = shared.value
         maybe = np.zeros(1 << 20, bool)
         maybe[often & np.uint64((1 << 20) - 1)] = True
         for batch in batches:
-            sets = LineSets(list(batch["text"]), hashes)
+            sets = LineSets(list(batch["text"]))
             rank = np.zeros(len(sets.token), np.uint64)
             look = np.flatnonzero(maybe[sets.token & np.uint64((1 << 20) - 1)])
             if len(look):
@@ -121,22 +107,21 @@ def _prefixes(documents: DataFrame, frequent: pd.DataFrame, similarity_pct: int)
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Token sets of the wanted lines (key, doc_id, line), with their place."""
-    per_document = wanted.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
+    """Token sets of the wanted lines (key, doc_id, line), without moving texts between tasks."""
+    shared = documents.sparkSession.sparkContext.broadcast(key_filter(wanted, "key"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = LineSets(list(batch["text"]), hashes)
-            asked = [set(x.tolist()) for x in batch["lines"]]
-            keep = [i for i, (t, n) in enumerate(zip(sets.text.tolist(), sets.line.tolist())) if n in asked[t]]
+            sets = LineSets(list(batch["text"]))
+            keep = np.flatnonzero(may_hold(shared.value, sets.key))
             tokens = sets.token.view(np.int64)
             yield pd.DataFrame({
                 "key": sets.key[keep], "doc_id": batch["doc_id"].to_numpy()[sets.text[keep]], "line": sets.line[keep],
                 "tokens": [tokens[sets.start[i]:sets.start[i] + sets.size[i]] for i in keep]})
 
-    texts = documents.select("doc_id", "text").join(per_document, "doc_id")
-    return texts.mapInPandas(run, "key long, doc_id long, line int, tokens array<long>")
+    known = documents.select("doc_id", "text").filter("doc_id is not null and text is not null")
+    found = known.mapInPandas(run, "key long, doc_id long, line int, tokens array<long>")
+    return found.join(wanted, ["key", "doc_id", "line"], "left_semi")
 
 
 def repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
@@ -153,12 +138,13 @@ def repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT) -
     firsts = settle(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
                     .select("key", "first.doc_id", "first.line"), "first_lines")
 
-    prefixes = _prefixes(documents, frequent, similarity_pct).repartition("token")
-    shared = prefixes.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
-    shared = prefixes.join(shared.select("token"), "token").dropDuplicates(["token", "key"])
-    members = F.count("*").over(Window.partitionBy("token"))
-    first = F.min("key").over(Window.partitionBy("token"))
-    postings = settle(shared.withColumns({"members": members, "first": first}), "postings")
+    by_token = Window.partitionBy("token")
+    shared = (
+        _prefixes(documents, frequent, similarity_pct)
+        .withColumns({"first": F.min("key").over(by_token), "last": F.max("key").over(by_token)})
+        .filter("first < last").drop("last").dropDuplicates(["token", "key"])
+    )
+    postings = settle(shared.withColumn("members", F.count("*").over(by_token)), "postings")
 
     small = postings.filter(F.col("members") <= SMALL_BUCKET).select("token", "key", "size", "place")
     a, b = small.alias("a"), small.alias("b")

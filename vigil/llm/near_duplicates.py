@@ -25,55 +25,43 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.llm.components import connected_components
 from vigil.llm.shared import settle
+from vigil.llm.word_hashes import FACTOR, distinct, hash_words, key_filter, may_hold, mix
 
 SHINGLE_WORDS, SIMILARITY_PCT = 5, 80
 BANDS, ROWS = 32, 4
 SMALL_BUCKET, BLOCK = 16, 256
 
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(2024).integers(1, 2**32, (2, BANDS * ROWS), dtype=np.uint64).astype(np.uint32)
 _MULTIPLIERS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, kept while a worker runs; emptied by its user when large."""
+def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
+    """The set of word shingles of each text, as a sorted array of 64-bit hashes.
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-class Shingler:
-    """Sets of word shingles as sorted arrays of 64-bit hashes.
-
-    Words are what lies between ASCII white space, with A-Z in lower case. A
-    text with fewer words than a shingle is one shingle; one without words is
+    A text with fewer words than a shingle is one shingle; one without words is
     the empty set.
     """
+    hashed, text, _ = hash_words(texts)
+    edges = np.searchsorted(text, np.arange(len(texts) + 1)).tolist()
+    n = max(0, len(hashed) - words + 1)
+    rolled = np.full(n, words, np.uint64)
+    for i in range(words):
+        rolled = mix(rolled * FACTOR + hashed[i:i + n])
+    return [distinct(rolled[a:b - words + 1]) if b - a >= words else _short_set(hashed[a:b])
+            for a, b in zip(edges[:-1], edges[1:])]
 
-    def __init__(self, words: int, keep: int = 400_000):
-        self.words, self.keep, self.hashes = words, keep, WordHashes()
 
-    def shingles(self, text: str | None) -> np.ndarray:
-        words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
-        if len(self.hashes) > self.keep:
-            self.hashes.clear()
-        hashed = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-        size = min(self.words, len(hashed))
-        if size == 0:
-            return hashed
-        out = np.full(len(hashed) - size + 1, size, np.uint64)
-        for i in range(size):
-            out = (out ^ hashed[i:len(hashed) - size + 1 + i]) * _FACTOR
-            out ^= out >> np.uint64(32)
-        return np.unique(out)
+def _short_set(hashed: np.ndarray) -> np.ndarray:
+    out = np.full(min(1, len(hashed)), len(hashed), np.uint64)
+    for h in hashed:
+        out = mix(out * FACTOR + h)
+    return out
 
 
 def signatures(sets: list[np.ndarray]) -> list[bytes]:
@@ -92,9 +80,8 @@ def _describe(documents: DataFrame, words: int) -> DataFrame:
     schema = "doc_id long, n_shingles long, set_key binary, signature binary"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(words)
         for batch in batches:
-            sets = [shingler.shingles(t) for t in batch["text"]]
+            sets = shingle_sets(list(batch["text"]), words)
             full = [i for i, s in enumerate(sets) if len(s)]
             signed = dict(zip(full, signatures([sets[i] for i in full]))) if full else {}
             yield pd.DataFrame({
@@ -108,16 +95,17 @@ def _describe(documents: DataFrame, words: int) -> DataFrame:
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The shingle sets of the documents in ``wanted`` (doc_id)."""
+    """The shingle sets of the documents in ``wanted`` (doc_id), without moving texts between tasks."""
+    shared = documents.sparkSession.sparkContext.broadcast(key_filter(wanted, "doc_id"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(words)
         for batch in batches:
-            sets = [shingler.shingles(t).view(np.int64) for t in batch["text"]]
+            batch = batch[may_hold(shared.value, batch["doc_id"].to_numpy(np.int64))]
+            sets = [s.view(np.int64) for s in shingle_sets(list(batch["text"]), words)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    return texts.mapInPandas(run, "doc_id long, shingles array<long>")
+    texts = documents.select("doc_id", "text").filter("doc_id is not null")
+    return texts.mapInPandas(run, "doc_id long, shingles array<long>").join(wanted, "doc_id", "left_semi")
 
 
 def similar_sets(sets: list[np.ndarray], similarity_pct: int) -> np.ndarray:

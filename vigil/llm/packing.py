@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 SEQUENCE_LENGTH, OPEN_WINDOWS, END_ID = 2048, 64, 1
-KEEP_WORDS = 400_000
+KEEP_WORDS = 300_000
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),

@@ -23,7 +23,7 @@ SPACE = "▁"
 # Spaces in a row join left to right into pieces of up to 16, so longer runs can be cut there.
 WORD = re.compile(f"{SPACE}{{16}}(?={SPACE})|{SPACE}*[^{SPACE}]+|{SPACE}+")
 NO_PAIR = np.iinfo(np.int64).max
-KEEP_WORDS = 400_000
+KEEP_WORDS = 300_000
 SMALL_ALPHABET = 1000
 
 

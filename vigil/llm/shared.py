@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vigil.sources.storage import run_folder
 
 # Rows per Arrow batch: texts can be long, so few rows at a time keep Python workers small.
-ARROW_ROWS = 1000
+ARROW_ROWS = 500
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
