@@ -125,7 +125,7 @@ def test_slo_stream_counts_only_rows_within_lateness(spark, scratch):
     assert {r.bucket_start: r.requests for r in got.collect()} == {
         r.bucket_start: r["count"] for r in want_counts.collect()}
     closed = slo.read_slo_series(spark, out).count()
-    assert 0 < closed < 4
+    assert closed == 4  # the last row was ingested after the last hour closed
 
 
 def test_recovery_stream_emits_once(spark, scratch):

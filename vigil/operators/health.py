@@ -185,9 +185,9 @@ def disk_events(samples: DataFrame, warn: float = DISK_WARN, critical: float = D
     pct = _fmt_pct(F.col("disk_pct"))
     level = F.col("level")
     message = (
-        F.when(level == "critical", F.format_string("Disk critical: %s%% used on /", pct))
-        .when(level == "warning", F.format_string("Disk warning: %s%% used on /", pct))
-        .otherwise(F.format_string("Disk OK: %s%% used on /", pct))
+        F.when(level == "critical", F.format_string("Root file system almost full at %s%%", pct))
+        .when(level == "warning", F.format_string("Root file system filling up, now %s%%", pct))
+        .otherwise(F.format_string("Root file system at %s%%", pct))
     )
     action = (
         F.when(level == "critical", ACTION_DISK_CRITICAL)
@@ -212,12 +212,12 @@ def memory_events(samples: DataFrame, processes: DataFrame, warn: float = MEMORY
     level = F.col("level")
     top_text = F.when(
         F.col("top_pct").isNotNull(),
-        F.format_string(" Top process: %s (%.1f%%)", F.coalesce("top_name", F.lit("")), F.col("top_pct")),
-    ).otherwise(F.lit(" Top process: unknown"))
+        F.format_string(", most of it in %s (%.1f%%)", F.coalesce("top_name", F.lit("")), F.col("top_pct")),
+    ).otherwise(F.lit(", no process listed"))
     message = (
-        F.when(level == "critical", F.concat(F.format_string("Memory critical: %s%% used.", pct), top_text))
-        .when(level == "warning", F.format_string("Memory warning: %s%% used", pct))
-        .otherwise(F.format_string("Memory OK: %s%% used", pct))
+        F.when(level == "critical", F.concat(F.format_string("Memory nearly exhausted at %s%%", pct), top_text))
+        .when(level == "warning", F.format_string("Memory use high at %s%%", pct))
+        .otherwise(F.format_string("Memory use at %s%%", pct))
     )
     action = (
         F.when(level == "critical", ACTION_MEMORY_CRITICAL)
@@ -246,8 +246,8 @@ def service_events(states: DataFrame, required: Sequence[str] = REQUIRED_SERVICE
         F.col("ts").alias("timestamp"), "host",
         F.when(active, "info").otherwise("critical").alias("level"),
         F.lit("service").alias("check"),
-        F.when(active, F.format_string("Service OK: %s", svc))
-        .otherwise(F.format_string("Service DOWN: %s", svc)).alias("message"),
+        F.when(active, F.format_string("%s is active", svc))
+        .otherwise(F.format_string("%s is not active", svc)).alias("message"),
         action.alias("action"),
     )
 
@@ -256,8 +256,8 @@ def cluster_events(states: DataFrame) -> DataFrame:
     """One elasticsearch event per cluster status reading."""
     status = F.col("status")
     level = cluster_level(status)
-    message = F.when(status.isNull(), F.lit("Cannot connect to Elasticsearch")).otherwise(
-        F.format_string("Cluster status: %s", status)
+    message = F.when(status.isNull(), F.lit("No status from the search cluster")).otherwise(
+        F.format_string("Search cluster reports %s", status)
     )
     action = (
         F.when(status.isNull(), ACTION_CLUSTER_UNREACHABLE)
@@ -378,7 +378,9 @@ def shift_report(samples: DataFrame, services: DataFrame, containers: DataFrame,
     memory = _check_rows(latest.filter(F.col("memory_pct").isNotNull()), "memory",
                          verdict_level(mem_whole, MEMORY_WARN, MEMORY_CRITICAL), mem_whole)
     load = _check_rows(latest, "load", F.lit("PASS"), F.col("load1"))
-    svc = service_health(services).join(hosts, "host", "left_semi").select(
+    # Start from the hosts that send readings: one whose services never report is not healthy.
+    expected = hosts.select("host", F.explode(F.array(*[F.lit(s) for s in REQUIRED_SERVICES])).alias("service"))
+    svc = expected.join(service_health(services), ["host", "service"], "left").select(
         "host", F.concat(F.lit("service:"), "service").alias("check"),
         F.when(F.col("level") == "info", "PASS").otherwise("FAIL").alias("verdict"),
         F.lit(None).cast("double").alias("value"),
@@ -409,6 +411,19 @@ def shift_report(samples: DataFrame, services: DataFrame, containers: DataFrame,
     return out
 
 
+def restart_flapping(probes: DataFrame, n: int = 3) -> DataFrame:
+    """Containers whose running state changed more than ``n`` times within some hour, and when.
+
+    Readings of one moment count as one, which is not running if any of them is not.
+    """
+    states = probes.filter("running is not null").groupBy("host", "container", "ts").agg(F.min("running").alias("running"))
+    series = Window.partitionBy("host", "container").orderBy("ts")
+    flips = states.withColumn("before", F.lag("running").over(series)).filter("running != before")
+    hour = Window.partitionBy("host", "container").orderBy(F.unix_micros("ts")).rangeBetween(1 - 3_600_000_000, 0)
+    return flips.withColumn("flips", F.count("*").over(hour)).filter(F.col("flips") > n).groupBy("host", "container").agg(
+        F.max("flips").alias("max_flips"), F.min("ts").alias("flapping_from"), F.max("ts").alias("flapping_until"))
+
+
 # Equivalent SQL (DuckDB dialect) over the stored tables, used to test the
 # operators above.
 

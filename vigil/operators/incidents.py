@@ -213,6 +213,20 @@ def noisiest_address(by_ip: DataFrame) -> DataFrame:
 
 
 
+def contract_violations_by_hour(requests: DataFrame, allowed: dict[str, list[str]] | None = None) -> DataFrame:
+    """Calls per address and hour whose method an endpoint does not take, whether or not they failed.
+
+    Shows when a misconfigured client started and stopped.
+    """
+    rules = allowed or {"/api/login": ["POST"], "/api/transfer": ["POST"]}
+    breaks = F.lit(False)
+    for endpoint, methods in rules.items():
+        breaks = breaks | ((F.col("endpoint") == endpoint) & ~F.col("method").isin(*methods))
+    return requests.filter(breaks).groupBy("ip", F.date_trunc("hour", "timestamp").alias("bucket_start")).agg(
+        F.count("*").alias("violations"), F.count_if(F.col("is_error")).cast("long").alias("failures"),
+        F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"))
+
+
 # Equivalent SQL (DuckDB dialect) over the stored tables, used to test the
 # operators above. ORIGIN_SQL is the address classification as an expression.
 

@@ -19,6 +19,7 @@ from vigil.operators.metrics import label_metric_samples
 from vigil.sources import sinks
 from vigil.sources.json_events import decode_json_events
 from vigil.sources.schemas import API_REQUESTS, HEALTH_EVENTS, JSON_REQUEST_EVENT
+from vigil.sources.storage import exists
 from vigil.sources.tables import api_logs
 
 STRUCTURED_SCHEMA = T.StructType([
@@ -39,6 +40,10 @@ STRUCTURED_SCHEMA = T.StructType([
     T.StructField("index", T.StringType()),
 ])
 
+DECODED_EVENT = T.StructType(list(JSON_REQUEST_EVENT.fields) + [
+    T.StructField("host", T.StringType()), T.StructField("ingest_ts", T.TimestampType()),
+])
+
 
 # ── Log pipeline ──────────────────────────────────────────────────────────────
 
@@ -68,14 +73,17 @@ def backfill_daily_logs(spark: SparkSession, lines: DataFrame, out: str,
                         days: Sequence[dt.date | str]) -> DataFrame:
     """Rebuild the daily folders of ``days`` (UTC ingest dates) from raw lines.
 
-    Only the listed days' folders are replaced; a re-run gives the same content.
-    Returns the rows now stored for those days.
+    Each listed day's folder is replaced as a whole, so a log type that the
+    rebuild no longer has is gone too; a re-run gives the same content. Every
+    day scans only the lines ingested on it. Returns the rows now stored for
+    those days.
     """
-    wanted = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in days]
-    day_col = F.to_date("ingest_ts")
-    chosen = lines.filter(day_col.isin(*wanted))
-    records = sinks.with_index(logs.structure_logs(chosen))
-    sinks.replace_daily_logs(records, out)
+    wanted = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in days})
+    for day in wanted:
+        start, end = (F.lit(f"{d} 00:00:00").cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
+        chosen = lines.filter((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < end))
+        records = sinks._partitioned(sinks.with_index(logs.structure_logs(chosen)))
+        sinks.replace_day(records, out, sinks.LOG_DATE, day.strftime("%Y.%m.%d"), sinks.LOG_KIND)
     stamps = [d.strftime("%Y.%m.%d") for d in wanted]
     full = T.StructType(list(STRUCTURED_SCHEMA.fields) + [
         T.StructField(sinks.LOG_DATE, T.StringType()), T.StructField(sinks.LOG_KIND, T.StringType()),
@@ -92,9 +100,6 @@ def json_event_ingest(spark: SparkSession, lines: DataFrame, request_table: str,
     result. ``is_error`` is kept as sent. Returns the rows appended.
     """
     decoded = decode_json_events(lines).checkpoint()
-    good_schema = T.StructType(list(JSON_REQUEST_EVENT.fields) + [
-        T.StructField("host", T.StringType()), T.StructField("ingest_ts", T.TimestampType()),
-    ])
     bad_schema = T.StructType([
         T.StructField("host", T.StringType()), T.StructField("ingest_ts", T.TimestampType()),
         T.StructField("message", T.StringType()),
@@ -104,8 +109,8 @@ def json_event_ingest(spark: SparkSession, lines: DataFrame, request_table: str,
         "host", "ingest_ts", F.col("corrupt_record").alias("message")
     )
     sinks.append_events(bad, quarantine_table, bad_schema)
-    batch = sinks.append_events(good, request_table, good_schema)
-    return spark.read.schema(good_schema).parquet(batch)
+    batch = sinks.append_events(good, request_table, DECODED_EVENT)
+    return spark.read.schema(DECODED_EVENT).parquet(batch)
 
 
 def request_event_append(spark: SparkSession, events: DataFrame, table: str) -> DataFrame:
@@ -326,57 +331,46 @@ METRIC_TABLE_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
     T.StructField("value", T.DoubleType()),
 ])
-_METRIC_PARTS = ("job_part", "day")
 
 
 def read_metric_table(spark: SparkSession, table: str) -> DataFrame:
     """The labelled per-step metric table, without its partition columns."""
     full = T.StructType(list(METRIC_TABLE_SCHEMA.fields) + [
-        T.StructField("job_part", T.StringType()), T.StructField("day", T.StringType()),
+        T.StructField("day", T.StringType()), T.StructField("job_part", T.StringType()),
     ])
-    try:
-        return spark.read.schema(full).parquet(table).select(*METRIC_TABLE_SCHEMA.fieldNames())
-    except Exception as exc:  # an empty or missing table has no files yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], METRIC_TABLE_SCHEMA)
-        raise
+    if not exists(spark, table):
+        return spark.createDataFrame([], METRIC_TABLE_SCHEMA)
+    return spark.read.schema(full).parquet(table).select(*METRIC_TABLE_SCHEMA.fieldNames())
 
 
 def metric_ingest(spark: SparkSession, samples: DataFrame, targets: DataFrame, table: str,
                   step: str = "15 seconds") -> DataFrame:
-    """Merge one batch of scraped samples into the job- and day-partitioned step table.
+    """Merge one batch of scraped samples into the day- and job-partitioned step table.
 
-    The batch is labelled and reduced to one row per series and step; only
-    the (job, day) partitions it touches are read, merged with it by the
-    same "latest wins" rule, checkpointed and written back with dynamic
-    partition overwrite. Loading batches in any order, or twice, gives the
-    same final content. Returns the whole table.
+    The batch is reduced to one row per series and step. The days it touches
+    are read, merged with it by the same "latest wins" rule, labelled by the
+    targets as they are now, and written back as whole days, so a series whose
+    job changed leaves its old job's folder. Loading batches in any order, or
+    twice, gives the same final content. Returns the whole table.
     """
-    batch = label_metric_samples(samples, targets, step)
-    batch = batch.withColumn("job_part", F.coalesce("job", F.lit("__none__"))).withColumn(
-        "day", F.date_format("step_ts", "yyyy-MM-dd")
-    ).checkpoint()
-    touched = batch.select(*_METRIC_PARTS).distinct()
     full = T.StructType(list(METRIC_TABLE_SCHEMA.fields) + [
-        T.StructField("job_part", T.StringType()), T.StructField("day", T.StringType()),
+        T.StructField("day", T.StringType()), T.StructField("job_part", T.StringType()),
     ])
-    try:
-        stored = spark.read.schema(full).parquet(table).join(F.broadcast(touched), list(_METRIC_PARTS), "left_semi")
-        stored.schema  # resolve the listing now
-        has_table = True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        has_table = False
-    combined = batch.unionByName(stored) if has_table else batch
-    merged = combined.groupBy("instance", "metric", "step_ts").agg(
-        F.max(F.struct("ts", "value", "job", "job_part", "day")).alias("w")
-    ).select("w.job", "instance", "metric", "step_ts", "w.ts", "w.value", "w.job_part", "w.day").checkpoint()
-    (
-        merged.hint("rebalance", *_METRIC_PARTS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*_METRIC_PARTS)
-        .parquet(table)
+    batch = label_metric_samples(samples, targets, step).withColumn(
+        "day", F.date_format("step_ts", "yyyy-MM-dd")).checkpoint()
+    days = sorted(r.day for r in batch.select("day").distinct().collect())
+    combined = batch
+    if exists(spark, table):
+        stored = spark.read.schema(full).parquet(table).filter(F.col("day").isin(*days))
+        combined = batch.unionByName(stored.drop("job_part"))
+    jobs_now = targets.select(F.col("target").alias("instance"), F.col("job_name").alias("job")).distinct()
+    merged = (
+        combined.groupBy("instance", "metric", "step_ts", "day").agg(F.max(F.struct("ts", "value")).alias("w"))
+        .join(jobs_now, "instance", "left")
+        .select("job", "instance", "metric", "step_ts", "w.ts", "w.value", "day",
+                F.coalesce("job", F.lit("__none__")).alias("job_part"))
+        .checkpoint()
     )
+    for day in days:
+        sinks.replace_day(merged.filter(F.col("day") == day), table, "day", day, "job_part")
     return read_metric_table(spark, table)

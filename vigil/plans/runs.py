@@ -424,3 +424,11 @@ def metric_ingest(spark, root):
     return jobs.metric_ingest(
         spark, _t(spark, root, "metric_samples"), _t(spark, root, "scrape_targets"), f"{out}/metric_steps"
     )
+
+
+def endpoint_contract_violations_by_hour(spark, root):
+    return incidents.contract_violations_by_hour(_t(spark, root, "api_requests"))
+
+
+def container_restart_flapping(spark, root):
+    return health.restart_flapping(_t(spark, root, "container_probes"))

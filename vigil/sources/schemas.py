@@ -51,6 +51,13 @@ SERVICE_STATES = T.StructType([
     T.StructField("restart_ok", T.BooleanType()),
 ])
 
+CONTAINER_PROBES = T.StructType([
+    T.StructField("host", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("container", T.StringType()),
+    T.StructField("running", T.BooleanType()),
+])
+
 CONTAINER_STATES = T.StructType([
     T.StructField("host", T.StringType()),
     T.StructField("ts", T.TimestampType()),
@@ -136,6 +143,7 @@ TABLES = {
     "process_samples": PROCESS_SAMPLES,
     "service_states": SERVICE_STATES,
     "container_states": CONTAINER_STATES,
+    "container_probes": CONTAINER_PROBES,
     "cluster_states": CLUSTER_STATES,
     "scrape_targets": SCRAPE_TARGETS,
     "metric_samples": METRIC_SAMPLES,

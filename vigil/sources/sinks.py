@@ -51,19 +51,16 @@ def write_daily_logs(records: DataFrame, path: str, mode: str = "append") -> Non
     )
 
 
-def replace_daily_logs(records: DataFrame, path: str) -> None:
-    """Overwrite only the day and type folders present in ``records``.
+def replace_day(rows: DataFrame, path: str, day_column: str, day: str, kind_column: str) -> None:
+    """Make ``rows`` the whole content of one day's folder, partitioned by ``kind_column`` inside it.
 
-    Spark's dynamic partition overwrite leaves every other folder untouched,
-    so re-running a backfill gives the same content as running it once.
+    Kinds that the day held before and ``rows`` lacks are gone afterwards; other days stay untouched.
     """
-    out = _partitioned(records)
     (
-        out.hint("rebalance", LOG_DATE, LOG_KIND)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOG_DATE, LOG_KIND)
-        .parquet(path)
+        rows.drop(day_column).hint("rebalance", kind_column)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy(kind_column)
+        .parquet(f"{path.rstrip('/')}/{day_column}={day}")
     )
 
 

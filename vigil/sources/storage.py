@@ -29,3 +29,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_root(spark)}/vigil/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has been completed."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)

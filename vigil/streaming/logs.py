@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigil.operators.logs import RAW_COLUMNS, structure_logs
 from vigil.sources import sinks
+from vigil.sources.json_events import decode_json_events
 from vigil.sources.schemas import LOG_LINES
 
 
@@ -34,7 +35,8 @@ def stream_log_pipeline(lines: DataFrame, out: str, checkpoint: str,
 
 
 def stream_dedupe_log_lines(lines: DataFrame, out: str, checkpoint: str, horizon: str = "1 hour",
-                            buckets: int = 256, trigger: dict | None = None) -> StreamingQuery:
+                            buckets: int = 256, keep_for: str = "1 day",
+                            trigger: dict | None = None) -> StreamingQuery:
     """Drop shipper re-deliveries with bounded state, keeping each line's first delivery.
 
     A line is (host, source, offset, message) when it has an offset, else all
@@ -43,13 +45,14 @@ def stream_dedupe_log_lines(lines: DataFrame, out: str, checkpoint: str, horizon
 
     Each line is reduced to a 128-bit hash in the JVM and spread over
     ``buckets`` state groups by that hash, so a host that ships a large share
-    of the lines still spreads over every bucket. Per bucket, the state holds
-    (hash, last kept ingest time) for lines kept within the last horizon
-    only; entries older than the watermark minus ``horizon`` can no longer
-    drop anything and are pruned. One Python call handles a bucket's rows of
-    a micro-batch with vectorised pandas. ``buckets`` must stay the same
-    across restarts of one checkpoint.
+    of the lines still spreads over every bucket. The state holds (hash, last
+    kept ingest time) and forgets what is more than ``keep_for`` older than the
+    bucket's newest line. There is no watermark: a line that arrives behind the
+    others, as when several hosts' files overlap in time, is still looked at, and
+    only an equal line can drop it. ``buckets`` must stay the same across
+    restarts of one checkpoint.
     """
+    keep_us = max(int(interval_seconds(keep_for) * 1_000_000), int(interval_seconds(horizon) * 1_000_000))
     horizon_us = int(interval_seconds(horizon) * 1_000_000)
     off = F.col("offset").isNull()
     key_cols = [
@@ -63,11 +66,10 @@ def stream_dedupe_log_lines(lines: DataFrame, out: str, checkpoint: str, horizon
     ).withColumn("bucket", F.pmod(F.col("key_a"), F.lit(buckets)))
     out_schema = LOG_LINES.simpleString().replace("struct<", "").rstrip(">")
     deduped = (
-        keyed.withWatermark("ingest_ts", horizon)
-        .groupBy("bucket")
+        keyed.groupBy("bucket")
         .applyInPandasWithState(
-            _first_delivery(horizon_us), out_schema,
-            "key_a array<long>, key_b array<long>, kept_us array<long>", "append", "EventTimeTimeout",
+            _first_delivery(horizon_us, keep_us), out_schema,
+            "key_a array<long>, key_b array<long>, kept_us array<long>", "append", "NoTimeout",
         )
     )
     writer = (
@@ -85,7 +87,7 @@ def interval_seconds(text: str) -> float:
     return float(value) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit]
 
 
-def _first_delivery(horizon_us: int):
+def _first_delivery(horizon_us: int, keep_us: int):
     """State function for ``applyInPandasWithState``; self-contained for executors."""
     columns = list(RAW_COLUMNS)
 
@@ -93,28 +95,14 @@ def _first_delivery(horizon_us: int):
         import numpy as np
         import pandas as pd
 
-        watermark_us = state.getCurrentWatermarkMs() * 1000
         if state.exists:
             a, b, kept = state.get
             known = pd.DataFrame({"key_a": list(a), "key_b": list(b), "prev_us": list(kept)})
         else:
             known = pd.DataFrame({"key_a": [], "key_b": [], "prev_us": []}, dtype="int64")
 
-        def save(table):
-            table = table[table["prev_us"] >= watermark_us - horizon_us]
-            if len(table) == 0:
-                state.remove()
-                return
-            state.update((table["key_a"].tolist(), table["key_b"].tolist(), table["prev_us"].tolist()))
-            expire_ms = (int(table["prev_us"].min()) + horizon_us) // 1000 + 1
-            state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
-
-        if state.hasTimedOut:
-            save(known)
-            return
         frames = [f for f in batches if len(f)]
         if not frames:
-            save(known)
             return
         rows = pd.concat(frames, ignore_index=True)
         stamps = pd.to_datetime(rows["ingest_ts"], utc=True)
@@ -124,13 +112,13 @@ def _first_delivery(horizon_us: int):
         single = (rows.groupby(["key_a", "key_b"])["ts_us"].transform("size") == 1).to_numpy()
         ts = rows["ts_us"].to_numpy()
         prev = rows["prev_us"].to_numpy(dtype="float64")
-        keep = single & (np.isnan(prev) | (ts - prev > horizon_us))
+        keep = single & (np.isnan(prev) | (np.abs(ts - prev) > horizon_us))
         # Lines with several copies in this batch: walk them in ingest order.
         for _, group in rows[~single].groupby(["key_a", "key_b"], sort=False):
             last = group["prev_us"].iloc[0]
             last = None if pd.isna(last) else int(last)
             for idx, t in zip(group.index, group["ts_us"]):
-                if last is None or t - last > horizon_us:
+                if last is None or abs(t - last) > horizon_us:
                     keep[idx] = True
                     last = int(t)
         kept_rows = rows[keep]
@@ -138,8 +126,31 @@ def _first_delivery(horizon_us: int):
             columns={"ts_us": "prev_us"})
         merged = pd.concat([known, newest], ignore_index=True)
         merged = merged.groupby(["key_a", "key_b"], as_index=False)["prev_us"].max()
-        save(merged.astype("int64"))
+        merged = merged.astype("int64")
+        merged = merged[merged["prev_us"] >= merged["prev_us"].max() - keep_us]
+        state.update((merged["key_a"].tolist(), merged["key_b"].tolist(), merged["prev_us"].tolist()))
         if len(kept_rows):
             yield kept_rows[columns]
 
     return keep_first
+
+
+def stream_json_events(lines: DataFrame, request_table: str, quarantine_table: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Decode tcp JSON lines as they arrive; good events and bad lines go to a table each.
+
+    Every micro-batch overwrites its own folder in both tables, so a batch that
+    is replayed after a restart neither loses nor repeats a row. The decoded
+    batch is kept while both tables are written.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_json_events(batch).persist()
+        good = decoded.filter("corrupt_record is null").drop("corrupt_record")
+        bad = decoded.filter("corrupt_record is not null").select("host", "ingest_ts", F.col("corrupt_record").alias("message"))
+        for rows, table in ((bad, quarantine_table), (good, request_table)):
+            rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+        decoded.unpersist()
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start(writer, trigger, {"processingTime": "1 minute"}).start()

@@ -48,8 +48,10 @@ def stream_error_monitor(requests: DataFrame, reports: str, checkpoint: str, thr
     counts = requests.filter(F.col("is_error")).groupBy("endpoint").agg(F.count("*").alias("errors"))
 
     def write_report(batch: DataFrame, batch_id: int) -> None:
-        report = report_from_counts(batch, threshold, size)
+        counted = batch.persist()  # the report reads the counts twice
+        report = report_from_counts(counted, threshold, size)
         report.write.mode("overwrite").parquet(f"{reports.rstrip('/')}/batch_id={batch_id}")
+        counted.unpersist()
 
     writer = (
         counts.writeStream.outputMode("complete")
