@@ -20,7 +20,7 @@ from vigil.llm import subword
 from vigil.llm.shared import labelled_sample
 
 UNDETERMINED = "und"
-TRAINING_DOCUMENTS = 1500  # of each language
+TRAINING_DOCUMENTS = 500  # of each language
 # Share of rightly recognised texts that the rejection threshold may turn away.
 REJECTED_SHARE = 0.001
 

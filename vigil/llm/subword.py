@@ -20,6 +20,7 @@ import numpy as np
 WORD = re.compile(r"[^\W\d_]+")
 BUCKET_BITS = 17
 SHORTEST, LONGEST = 2, 5
+AT_ONCE = 20_000  # words hashed together, which bounds the memory for it
 _FACTOR = np.uint64(0x100000001B3)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,11 +77,26 @@ def bag_scores(model: SubwordModel, per_word: np.ndarray, edges: np.ndarray) ->
 
 def word_scores(model: SubwordModel, words: list[str]) -> np.ndarray:
     """Per word: the sum of its n-grams' scores for each class, then its number of n-grams."""
-    owner, bucket = ngrams(words)
-    sums = [np.bincount(owner, model.bucket_scores[bucket, c], len(words))
-            for c in range(model.bucket_scores.shape[1])]
-    sums.append(np.bincount(owner, minlength=len(words)))
-    return np.stack(sums, 1).astype(np.float32)
+    classes = model.bucket_scores.shape[1]
+    out = np.zeros((len(words), classes + 1), np.float32)
+    for at in range(0, len(words), AT_ONCE):
+        part = words[at:at + AT_ONCE]
+        owner, bucket = ngrams(part)
+        for c in range(classes):
+            out[at:at + len(part), c] = np.bincount(owner, model.bucket_scores[bucket, c], len(part))
+        out[at:at + len(part), classes] = np.bincount(owner, minlength=len(part))
+    return out
+
+
+def _buckets_by_word(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all words' n-grams, word after word, and how many each word has."""
+    buckets, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for at in range(0, len(words), AT_ONCE):
+        part = words[at:at + AT_ONCE]
+        owner, bucket = ngrams(part)
+        buckets.append(bucket[np.argsort(owner, kind="stable")].astype(np.int32))
+        counts.append(np.bincount(owner, minlength=len(part)))
+    return np.concatenate(buckets), np.concatenate(counts)
 
 
 def train(vocabulary: list[str], tokens: np.ndarray, start: np.ndarray, length: np.ndarray, labels: np.ndarray,
@@ -91,9 +107,7 @@ def train(vocabulary: list[str], tokens: np.ndarray, start: np.ndarray, length:
     Bag ``i`` is ``tokens[start[i]:start[i] + length[i]]``, positions in ``vocabulary``.
     """
     rng = np.random.default_rng(seed)
-    owner, bucket = ngrams(vocabulary)
-    bucket = bucket[np.argsort(owner, kind="stable")]
-    count = np.bincount(owner, minlength=len(vocabulary))
+    bucket, count = _buckets_by_word(vocabulary)
     first_gram = np.cumsum(count) - count
     embedding = rng.normal(0, 0.1, (1 << BUCKET_BITS, dim)).astype(np.float32)
     layer = rng.normal(0, 0.5, (dim, classes)).astype(np.float32)

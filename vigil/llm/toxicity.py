@@ -25,7 +25,7 @@ from vigil.llm import subword
 from vigil.llm.shared import labelled_sample
 
 WINDOW = 4
-TRAINING_DOCUMENTS = 3000  # of each label
+TRAINING_DOCUMENTS = 2000  # of each label
 THRESHOLD = 0.3
 
 
