@@ -76,3 +76,11 @@ def test_a_long_chain_is_one_component(spark):
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in got} == {**{i: 0 for i in range(41)}, 50: 50, 60: 50}
     assert len(got) == 43
+
+
+def test_partitions_without_any_duplicate(spark):
+    copy = "the same ten words stand in both of these texts"
+    rows = [(i, f"text {i} has words {i}a {i}b {i}c that no other text has", "x") for i in range(40)]
+    documents = spark.createDataFrame([*rows, (98, copy, "x"), (99, copy + " twice", "x")], SCHEMA).repartitionByRange(8, "doc_id")
+    assert documents.count() - keep_one_of_each_group(documents).count() == 1
+    assert [r.doc_id for r in remove_repeated_lines(documents).filter("n_removed > 0").collect()] == [99]

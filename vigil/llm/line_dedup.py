@@ -117,7 +117,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             tokens = sets.token.view(np.int64)
             yield pd.DataFrame({
                 "key": sets.key[keep], "doc_id": batch["doc_id"].to_numpy()[sets.text[keep]], "line": sets.line[keep],
-                "tokens": [tokens[sets.start[i]:sets.start[i] + sets.size[i]] for i in keep]})
+                "tokens": pd.Series([tokens[sets.start[i]:sets.start[i] + sets.size[i]] for i in keep], dtype=object)})
 
     known = documents.select("doc_id", "text").filter("doc_id is not null and text is not null")
     found = known.mapInPandas(run, "key long, doc_id long, line int, tokens array<long>")

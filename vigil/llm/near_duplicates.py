@@ -102,7 +102,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
         for batch in batches:
             batch = batch[may_hold(shared.value, batch["doc_id"].to_numpy(np.int64))]
             sets = [s.view(np.int64) for s in shingle_sets(list(batch["text"]), words)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "shingles": pd.Series(sets, dtype=object)})
 
     texts = documents.select("doc_id", "text").filter("doc_id is not null")
     return texts.mapInPandas(run, "doc_id long, shingles array<long>").join(wanted, "doc_id", "left_semi")
