@@ -26,8 +26,8 @@ from vigil.llm.shared import settle
 from vigil.llm.word_hashes import FACTOR, distinct, hash_words, key_filter, may_hold, mix
 
 TOKEN_WORDS, SIMILARITY_PCT = 5, 80
-# Tokens counted as frequent: those seen this often within one batch of documents, at most so many overall.
-FREQUENT, MAX_FREQUENT = 4, 1 << 16
+# Tokens are counted in a table of fixed size, cut into slices. Tokens that share a counter share a rank.
+COUNTERS, SLICE = 1 << 22, 1 << 16
 
 _TOKEN_BITS = 44
 _TOKEN = np.uint64((1 << _TOKEN_BITS) - 1)
@@ -63,39 +63,59 @@ class LineSets:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """A row per line with its set's key; and, with a null line, a row per frequent token and batch."""
+    """A row per line with its set's key; and, with a null line, each task's token counts (up to 255), by slice."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.uint8)
         for batch in batches:
             sets = LineSets(list(batch["text"]))
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[sets.text], "line": sets.line, "key": sets.key,
-                                "times": 1})
-            token, times = np.unique(sets.token, return_counts=True)
-            often = times >= FREQUENT
-            yield pd.DataFrame({"doc_id": None, "line": None, "key": token[often].view(np.int64), "times": times[often]})
+                                "counts": None})
+            counter, times = np.unique(_counter(sets.token), return_counts=True)
+            counts[counter] = np.minimum(counts[counter] + times, 255)
+        used = np.flatnonzero(counts.reshape(-1, SLICE).any(axis=1))
+        yield pd.DataFrame({"doc_id": None, "line": None, "key": used,
+                            "counts": [counts[i * SLICE:(i + 1) * SLICE].tobytes() for i in used]})
 
     known = documents.select("doc_id", "text").filter("doc_id is not null and text is not null")
-    return known.mapInPandas(run, "doc_id long, line int, key long, times long")
+    return known.mapInPandas(run, "doc_id long, line int, key long, counts binary")
 
 
-def _prefixes(documents: DataFrame, frequent: pd.DataFrame, similarity_pct: int) -> DataFrame:
+def _counter(token: np.ndarray) -> np.ndarray:
+    return (token & np.uint64(COUNTERS - 1)).astype(np.uint32)
+
+
+def _token_ranks(counts: DataFrame) -> np.ndarray:
+    """For each counter how frequent its tokens are in all documents, on a logarithmic scale, from (key, counts)."""
+
+    def add(kind: type):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = {}
+            for batch in batches:
+                for key, part in zip(batch["key"], batch["counts"]):
+                    total[key] = total.get(key, np.uint64(0)) + np.frombuffer(part, kind).astype(np.uint64)
+            yield pd.DataFrame({"key": list(total), "counts": [t.tobytes() for t in total.values()]})
+        return run
+
+    # The first sum shrinks what is shuffled: each task reads the counts of many earlier ones.
+    schema = "key long, counts binary"
+    rows = counts.mapInPandas(add(np.uint8), schema).repartition("key").mapInPandas(add(np.uint64), schema)
+    ranks = np.zeros(COUNTERS, np.uint8)
+    for key, total in rows.toLocalIterator():
+        ranks[key * SLICE:(key + 1) * SLICE] = 4 * np.log2(np.frombuffer(total, np.uint64) + 1.0)
+    return ranks
+
+
+def _prefixes(documents: DataFrame, ranks: np.ndarray, similarity_pct: int) -> DataFrame:
     """The prefix of every line's set: its rarest tokens, as many as a similar set cannot all lack."""
-    ranked = frequent.sort_values("token")
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (ranked["token"].to_numpy(np.int64).view(np.uint64), np.log2(ranked["times"].to_numpy(float) + 1).astype(np.uint64)))
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        often, weight = shared.value
-        maybe = np.zeros(1 << 20, bool)
-        maybe[often & np.uint64((1 << 20) - 1)] = True
         for batch in batches:
             sets = LineSets(list(batch["text"]))
-            rank = np.zeros(len(sets.token), np.uint64)
-            look = np.flatnonzero(maybe[sets.token & np.uint64((1 << 20) - 1)])
-            if len(look):
-                at = np.minimum(np.searchsorted(often, sets.token[look]), len(often) - 1)
-                rank[look] = np.where(often[at] == sets.token[look], weight[at], np.uint64(0))
-            order = np.lexsort((sets.token, rank, sets.owner)) if len(look) else np.arange(len(sets.token))
+            # Tokens are already in order within a line, so a stable sort leaves ties in that order.
+            rank = shared.value[_counter(sets.token)].astype(np.int64)
+            order = np.argsort(sets.owner << 8 | rank, kind="stable")
             place = np.arange(len(order)) - sets.start[sets.owner]
             size = sets.size[sets.owner]
             first = place <= size - -(-similarity_pct * size // 100)
@@ -130,17 +150,14 @@ def repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT) -
     Lines of fewer than five words are never listed, nor are those of a null text or doc_id.
     """
     found = settle(_lines(documents), "lines")
-    frequent = (
-        found.filter("line is null").groupBy(F.col("key").alias("token")).agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "token").limit(MAX_FREQUENT).toPandas()
-    )
+    ranks = _token_ranks(found.filter("line is null").select("key", "counts"))
     lines = found.filter("line is not null").select("key", "doc_id", "line")
     firsts = settle(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
                     .select("key", "first.doc_id", "first.line"), "first_lines")
 
     by_token = Window.partitionBy("token")
     shared = (
-        _prefixes(documents, frequent, similarity_pct)
+        _prefixes(documents, ranks, similarity_pct)
         .withColumns({"first": F.min("key").over(by_token), "last": F.max("key").over(by_token)})
         .filter("first < last").drop("last").dropDuplicates(["token", "key"])
     )
