@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.operators import health
-from vigil.sources.schemas import HEALTH_EVENTS
+from vigil.sources.schemas import HEALTH_EVENTS, HOST_SAMPLES, PROCESS_SAMPLES
+
+# Folders beside each other under the output path.
+EVENTS, CRITICAL_READINGS, TOP_PROCESSES = "events", "critical_readings", "top_processes"
 
 
-def _writer(stream: DataFrame, events: str, name: str, checkpoint: str, make_events, trigger: dict | None):
+def _writer(stream: DataFrame, out: str, name: str, checkpoint: str,
+            parts: dict[str, Callable[[DataFrame], DataFrame]], trigger: dict | None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        make_events(batch).select(*HEALTH_EVENTS.fieldNames()).write.mode("overwrite").parquet(
-            f"{events.rstrip('/')}/stream={name}/batch_id={batch_id}"
-        )
+        batch.persist()
+        for folder, make in parts.items():
+            make(batch).write.mode("overwrite").parquet(
+                f"{out.rstrip('/')}/{folder}/stream={name}/batch_id={batch_id}")
+        batch.unpersist()
 
     return (
         stream.writeStream.option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
@@ -25,37 +33,46 @@ def _writer(stream: DataFrame, events: str, name: str, checkpoint: str, make_eve
     )
 
 
-def stream_health_events(spark: SparkSession, samples: DataFrame, services: DataFrame, clusters: DataFrame,
-                         processes_path: str, events: str, checkpoint: str,
-                         trigger: dict | None = None) -> list[StreamingQuery]:
+def _top_processes(processes: DataFrame) -> DataFrame:
+    """The largest process of every reading in a batch, with the columns of process samples."""
+    readings = processes.select("host", "ts", F.lit(100.0).alias("memory_pct"))
+    return health.top_memory_process(readings, processes).select(*PROCESS_SAMPLES.fieldNames())
+
+
+def stream_health_events(samples: DataFrame, processes: DataFrame, services: DataFrame, clusters: DataFrame,
+                         out: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Turn telemetry into health events as it arrives, one query per telemetry stream.
 
-    Disk, service and cluster events are stateless per reading. A
-    memory-critical reading names its top process from the process rows of
-    the same reading, looked up in the process table as it stands when the
-    micro-batch runs (the collector writes processes with the reading).
-    Each micro-batch overwrites its own ``batch_id`` folder, so a restart
-    from the checkpoint neither loses nor repeats events.
+    All events but one kind depend on a single reading and are written at once.
+    A memory-critical reading also names its top process, whose row may arrive
+    in an earlier or a later batch. Such readings are stored as they are, and of
+    the processes only the largest per reading and batch; ``read_health_events``
+    brings both together. Each micro-batch overwrites its own ``batch_id``
+    folders, so a restart from the checkpoint neither loses nor repeats events.
     """
-    from vigil.sources.schemas import PROCESS_SAMPLES
+    critical = F.coalesce(F.col("memory_pct") > health.MEMORY_CRITICAL, F.lit(False))
 
     def sample_events(batch: DataFrame) -> DataFrame:
-        critical = batch.filter(F.col("memory_pct") > health.MEMORY_CRITICAL).select("host", "ts").distinct()
-        procs = spark.read.schema(PROCESS_SAMPLES).parquet(processes_path).join(
-            critical, ["host", "ts"], "left_semi"
-        )
-        return health.disk_events(batch).unionByName(health.memory_events(batch, procs))
+        no_processes = batch.sparkSession.createDataFrame([], PROCESS_SAMPLES)
+        return health.disk_events(batch).unionByName(health.memory_events(batch.filter(~critical), no_processes))
 
     return [
-        _writer(samples, events, "host_samples", checkpoint, sample_events, trigger),
-        _writer(services, events, "service_states", checkpoint, health.service_events, trigger),
-        _writer(clusters, events, "cluster_states", checkpoint, health.cluster_events, trigger),
+        _writer(samples, out, "host_samples", checkpoint, {
+            EVENTS: sample_events, CRITICAL_READINGS: lambda batch: batch.filter(critical)}, trigger),
+        _writer(processes, out, "process_samples", checkpoint, {TOP_PROCESSES: _top_processes}, trigger),
+        _writer(services, out, "service_states", checkpoint, {EVENTS: health.service_events}, trigger),
+        _writer(clusters, out, "cluster_states", checkpoint, {EVENTS: health.cluster_events}, trigger),
     ]
 
 
-def read_health_events(spark: SparkSession, events: str) -> DataFrame:
-    """Every event the health streams have written."""
-    full = T.StructType(list(HEALTH_EVENTS.fields) + [
-        T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType()),
-    ])
-    return spark.read.schema(full).parquet(events).select(*HEALTH_EVENTS.fieldNames())
+def read_health_events(spark: SparkSession, out: str) -> DataFrame:
+    """Every event of the health streams so far; equal to the batch result however the rows were split."""
+
+    def stored(folder: str, schema: T.StructType) -> DataFrame:
+        full = T.StructType(list(schema.fields) + [
+            T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType()),
+        ])
+        return spark.read.schema(full).parquet(f"{out.rstrip('/')}/{folder}").select(*schema.fieldNames())
+
+    memory = health.memory_events(stored(CRITICAL_READINGS, HOST_SAMPLES), stored(TOP_PROCESSES, PROCESS_SAMPLES))
+    return stored(EVENTS, HEALTH_EVENTS).unionByName(memory.select(*HEALTH_EVENTS.fieldNames()))
