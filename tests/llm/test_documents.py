@@ -44,6 +44,17 @@ def test_personal_data_is_confirmed_and_masked():
     assert pii.mask(None) is None and pii.find_spans("1" * 50_000 + "@" + "a" * 50_000) == []
 
 
+def test_iban_ends_where_its_country_says():
+    # Made-up sentences around the usual sample IBANs.
+    for text, left in [
+        ("IBAN GB82 WEST 1234 5698 7654 32 BIC NWBKGB2L", "IBAN [IBAN] BIC NWBKGB2L"),
+        ("to DE89370400440532013000 2500 EUR", "to [IBAN] 2500 EUR"),
+        ("REF DE12 GB82 WEST 1234 5698 7654 32 7 NO93 8601 1117 947 OK", "REF DE12 [IBAN] 7 [IBAN] OK"),
+        ("GB82 WEST 1234 5698 7654 33 BIC", "GB82 WEST 1234 5698 7654 33 BIC"),
+    ]:
+        assert pii.mask(text) == left
+
+
 def test_lists_count_as_they_were_at_fetch_time(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     changes = spark.createDataFrame(
