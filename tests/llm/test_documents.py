@@ -27,6 +27,17 @@ def test_quality_keeps_ordinary_documents_and_drops_symbol_soup(spark):
     assert sorted(r.doc_id for r in got) == list(range(40))
 
 
+def test_symbols_count_against_what_is_usual_in_the_group(spark):
+    def text(i: int, symbols: int) -> str:
+        return " ".join(f"w{i:02}{k:02}" + "#" * (k < symbols) for k in range(60))
+
+    prose = [(i, text(i, 0), "en", "prose", "x") for i in range(40)]
+    code = [(100 + i, text(i, 10 + i % 20), "xx", "code", "x") for i in range(40)]
+    odd = [(98, text(98, 23), "en", "prose", "x"), (99, text(99, 2), "en", "prose", "x")]
+    judged = quality.judge_quality(spark.createDataFrame(prose + code + odd, SCHEMA))
+    assert [r.doc_id for r in judged.filter("not kept").collect()] == [98]
+
+
 def test_equal_runs_of_twelve_words_share_a_fingerprint(spark):
     run = " ".join(f"s{i}" for i in range(12))
     rows = [(1, "a b c " + run + " d e", "", "", ""), (2, run + " z", "", "", ""), (3, None, "", "", ""), (4, "a b", "", "", "")]

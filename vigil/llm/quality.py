@@ -17,9 +17,12 @@ from vigil.llm.shared import settle
 SPACES = r"[ \t\n\x0B\f\r]+"
 MIN_WORDS, MAX_REPEAT_PCT = 50, 50
 
-# Per measure: how far beyond the usual range a value always may lie. It keeps groups with
-# hardly any variation from turning away ordinary documents.
-MEASURES = {"symbol_share": 0.08, "dup_line_share": 0.6, "repeat_share": 0.45, "word_length": 6.0}
+# Per measure: the least spread a group can have, which is what chance does to the shortest text that passes
+# the base rules: one symbol in 50 words of five letters, one repeated line, one repeated window of three words,
+# and the standard error of the mean length of 50 words. Without it a group whose documents mostly have none of
+# something would turn away any that has it once.
+MEASURES = {"symbol_share": 1 / (5 * MIN_WORDS), "dup_line_share": 10 / MIN_WORDS, "repeat_share": 3 / MIN_WORDS,
+            "word_length": 0.35}
 FENCE = 6.0
 SKETCH_SIZE = 200
 SMALL_GROUP = 200
@@ -63,10 +66,10 @@ def text_measures(documents: DataFrame) -> DataFrame:
     return out.withColumn("n_repeat_words", repeats.cast("long")).drop("_triples", "_sorted", "_twice")
 
 
-def _fences(sketch: str) -> Column:
+def _fence(sketch: str, least_spread: float) -> Column:
     low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
     high = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-    return high + FENCE * (high - low)
+    return high + FENCE * F.greatest(high - low, F.lit(least_spread))
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
@@ -80,10 +83,10 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     by_language = sketches.groupBy("lang").agg(
         *[F.kll_merge_agg_double(F.col(m)).alias(f"all_{m}") for m in MEASURES]).withColumnRenamed("lang", "_lang")
     limits = []
-    for measure, slack in MEASURES.items():
-        own = _fences(measure)
-        wide = F.when(F.col("n") < SMALL_GROUP, F.greatest(own, _fences(f"all_{measure}"))).otherwise(own)
-        limits.append((wide + slack).alias(f"max_{measure}"))
+    for measure, least_spread in MEASURES.items():
+        own = _fence(measure, least_spread)
+        wide = F.greatest(own, _fence(f"all_{measure}", least_spread))
+        limits.append(F.when(F.col("n") < SMALL_GROUP, wide).otherwise(own).alias(f"max_{measure}"))
     joined = sketches.join(by_language, F.col("lang").eqNullSafe(F.col("_lang")))
     return joined.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits)
 
@@ -93,8 +96,8 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 
     A document fails the base rules with fewer than 50 words or with more than
     half of its words in repeated windows. Otherwise it is kept unless a measure
-    exceeds its adaptive limit. Documents with a null language or source form
-    groups of their own.
+    exceeds its adaptive limit, which comes from the documents that pass the base
+    rules. Documents with a null language or source form groups of their own.
     """
     measured = text_measures(documents.select("doc_id", "text", "lang", "source")).drop("text")
     some_words, some_chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
@@ -107,7 +110,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PCT * F.col("n_words")),
     }), "text_measures")
     judged = measured.join(
-        adaptive_limits(measured),
+        adaptive_limits(measured.filter(~F.col("base_failed"))),
         F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     within = F.lit(True)
     for measure in MEASURES:
