@@ -92,6 +92,17 @@ def test_held_out_languages_and_toxicity(spark, data_dir):
     assert scored[scored.toxic == 0].predicted.mean() < 0.05
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark, data_dir):
+    documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).filter("n_chars > 200")
+    for learned in (["en"], ["en", "de"], ["en", "de", "es"]):
+        known = F.col("lang").isin(learned)
+        model = language.train_language(documents.filter(known & (F.col("doc_id") % 5 != 0)))
+        found = language.keep_known_languages(documents.filter(~known | (F.col("doc_id") % 5 == 0)), model)
+        foreign, own = documents.filter(~known), documents.filter(known & (F.col("doc_id") % 5 == 0))
+        assert found.filter(~known).count() <= 0.02 * foreign.count()
+        assert found.filter(known).count() >= 0.98 * own.count()
+
+
 def test_classifiers_without_labels_or_words(spark):
     model = toxicity.fit([], [])
     rows = spark.createDataFrame([(1, None, None, None, None), (2, "12 ?", None, None, None)], SCHEMA)

@@ -88,7 +88,7 @@ def word_scores(model: SubwordModel, words: list[str]) -> np.ndarray:
     return out
 
 
-def _buckets_by_word(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def buckets_by_word(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all words' n-grams, word after word, and how many each word has."""
     buckets, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for at in range(0, len(words), AT_ONCE):
@@ -107,7 +107,7 @@ def train(vocabulary: list[str], tokens: np.ndarray, start: np.ndarray, length:
     Bag ``i`` is ``tokens[start[i]:start[i] + length[i]]``, positions in ``vocabulary``.
     """
     rng = np.random.default_rng(seed)
-    bucket, count = _buckets_by_word(vocabulary)
+    bucket, count = buckets_by_word(vocabulary)
     first_gram = np.cumsum(count) - count
     embedding = rng.normal(0, 0.1, (1 << BUCKET_BITS, dim)).astype(np.float32)
     layer = rng.normal(0, 0.5, (dim, classes)).astype(np.float32)
