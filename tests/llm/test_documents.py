@@ -47,6 +47,12 @@ def test_equal_runs_of_twelve_words_share_a_fingerprint(spark):
     assert 0 < rows[2].near <= 1 and rows[1].next_text == "a b" and rows[4].next_text == "" and rows[3].near == 0
 
 
+def test_the_next_document_of_one_or_two(spark):
+    for rows, expected in ([(1, "a")], {1: "a"}), ([(1, "a"), (2, "b")], {1: "b", 2: "a"}):
+        got = fingerprints.with_next_document(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.doc_id: r.next_text for r in got} == expected
+
+
 def test_personal_data_is_confirmed_and_masked():
     text = "mail a.b@x.org, 4111 1111 1111 1111 or 4111 1111 1111 1112, 10.0.0.1 not 10.0.0.256; IBAN GB82 WEST 1234 5698 7654 32"
     assert [text[s:e] for _, s, e, _ in pii.find_spans(text)] == [

@@ -68,8 +68,10 @@ def with_next_document(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     ids = documents.select("doc_id").filter("doc_id is not null")
     ranges = max(1, min(MAX_RANGES, ids.count() // RANGE_ROWS))
-    cuts = ids.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges)).first()[0]
-    bounds = F.lit(sorted(set(cuts or []))) if cuts else F.array().cast("array<bigint>")
+    cuts = None
+    if ranges > 1:
+        cuts = ids.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0]
+    bounds = F.lit(sorted(set(cuts))) if cuts else F.array().cast("array<bigint>")
     in_range = F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(F.filter(bounds, lambda b: b <= F.col("doc_id"))))
     tops = sorted(tuple(r) for r in ids.groupBy(in_range.alias("part")).agg(F.max("doc_id")).collect())
     above = [p for p, _ in tops[1:]] + [0]
