@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import fingerprints, language, packing, pieces, pii, toxicity
+from vigil.llm import filter_overlap, fingerprints, language, packing, phrases, pieces, pii, toxicity
 from vigil.llm.line_dedup import remove_repeated_lines
 from vigil.llm.near_duplicates import near_duplicate_groups
 from vigil.llm.quality import judge_quality
-from vigil.llm.shared import fold, prepare_session
+from vigil.llm.shared import fold, prepare_session, stream_files
+from vigil.sources.storage import run_folder
 from vigil.sources.tables import table_path
 
 
@@ -120,3 +121,24 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier line of the corpus."""
     documents = _documents(spark, root).select("doc_id", "text")
     return remove_repeated_lines(documents).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five usual filters remove from each language, in every order they could be applied.
+
+    A: fewer than 100 words; B: under 80 percent distinct words; C: over 10
+    percent capital letters; D: special characters; E: copies of a document with a smaller id.
+    """
+    prepare_session(spark)
+    out = run_folder(spark, "filter_audit")
+    stream = stream_files(spark, root, "documents", batches=4).select("doc_id", F.col("lang").alias("part"), "text")
+    labels = spark.read.parquet(table_path(root, "labels"))
+    rows = filter_overlap.with_labels(filter_overlap.measured(stream), labels)
+    filter_overlap.stream_filter_counts(rows, f"{out}/changes", f"{out}/checkpoint").awaitTermination()
+    return filter_overlap.filter_interactions(filter_overlap.filter_counts(spark, f"{out}/changes"), "ABCDE")
+
+
+def fixed_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest fixed phrases of each language."""
+    counts = phrases.count_phrases(_documents(spark, root).select("lang", "text"))
+    return phrases.best_phrases(counts).withColumn("rank", F.col("rank").cast("long"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.sources.storage import run_folder
+from vigil.sources.tables import table_path
 
 # Rows per Arrow batch: texts can be long, so few rows at a time keep Python workers small.
 ARROW_ROWS = 500
@@ -59,3 +60,20 @@ def labelled_sample(documents: DataFrame, label: str, per_label: int) -> tuple[p
 def fold(doc_id: Column, folds: int) -> Column:
     """The document's fold: the CRC-32 of its id as text, modulo ``folds``; 0 for a null id."""
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds)), F.lit(0))
+
+
+def stream_files(spark: SparkSession, root: str, name: str, batches: int) -> DataFrame:
+    """The files of table ``name`` as a stream, dealt over at most ``batches`` micro-batches."""
+    path = table_path(root, name)
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, -(-len(files) // batches)))
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):  # the table is one file among others
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate rows that the calling job has written in this run and needs no more."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
