@@ -35,7 +35,12 @@ SHARDS_PER_PARTITION = 8
 _ROWS_AT_ONCE = 200_000
 _CAPITALS = bytes(range(65, 91))
 _LATER_BYTES = bytes(range(128, 192))  # all bytes of a UTF-8 character but its first
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each small store takes megabytes of disk
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -186,13 +191,18 @@ def stream_filter_counts(rows: DataFrame, out: str, checkpoint: str,
         batch.groupBy("part", "mask", "kind").agg(F.sum("change").alias("change")).coalesce(1).write.mode(
             "overwrite").parquet(f"{out}/batch={batch_id}")
 
-    store = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:  # the query keeps the settings it was started with
         return changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(
             **(trigger or {"availableNow": True})).start()
     finally:
-        spark.conf.set(_STATE_STORE, store)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def filter_counts(spark: SparkSession, out: str) -> DataFrame:
