@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 SEQUENCE_LENGTH, OPEN_WINDOWS, END_ID = 2048, 64, 1
-KEEP_WORDS = 300_000
+KEEP_WORDS = 200_000
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -41,14 +41,16 @@ Piece = tuple[int, int, np.ndarray, int]
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that drops white space and folds case.
 
-    Such a tokenizer treats every stretch between spaces alone, so each
-    distinct one is encoded once. Plain Latin ones are first split into the
-    tokenizer's own units (runs of letters, single digits, runs of signs),
-    which repeat far more often. Both stores are emptied when they grow too large.
+    Plain Latin texts are split into the tokenizer's own units (runs of letters,
+    single digits, runs of signs), and each distinct unit is encoded once. Of
+    other texts each distinct stretch between spaces is, since such a tokenizer
+    treats every stretch alone. Both stores are emptied when they grow too large.
     """
 
-    PLAIN = re.compile(r"[!-~À-ɏ]*")
-    UNIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|[^\s\w]+(?:_+[^\s\w]*)*|_+(?:[^\s\w]+_*)*")
+    PLAIN = re.compile(r"[ \n!-~À-ɏ]*")
+    # Common letters come first because listing them is faster than the class of all letters.
+    UNIT = re.compile(r"[a-zß-öø-ɏ]+[^\W\d_]*|\d|'(?:s|t|re|ve|m|ll|d)|[^\s\w]+(?:_+[^\s\w]*)*"
+                      r"|_+(?:[^\s\w]+_*)*|[^\W\d_]+")
     AT_ONCE = 1000
 
     def __init__(self, definition: str, keep: int = KEEP_WORDS):
@@ -60,29 +62,29 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each text with ``end_id`` after them; a null text is an empty one."""
-        split = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
-        distinct = set().union(*split)
-        new = distinct.difference(self.known)
-        if len(self.known) + len(new) > self.keep:
-            self.known, new = {}, distinct
-        self._learn(new)
+        plain = [not t or (self.PLAIN.fullmatch(t) is not None and "<|" not in t) for t in texts]
+        split = [self.UNIT.findall(t.lower()) if p and t else [] if p else t.replace("\n", " ").split(" ")
+                 for t, p in zip(texts, plain)]
+        self.units = self._learn(self.units, [s for s, p in zip(split, plain) if p], self._encode_units)
+        self.known = self._learn(self.known, [s for s, p in zip(split, plain) if not p], self._encode_stretches)
         end = np.array([end_id], "<u4").tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), "<u4") for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        plain = {w: self.UNIT.findall(w.lower()) for w in words if self.PLAIN.fullmatch(w) and "<|" not in w}
-        distinct = set().union(*plain.values())
-        new = distinct.difference(self.units)
-        if len(self.units) + len(new) > self.keep:
-            self.units, new = {}, distinct
-        self._learn_units(list(new))
-        for word, units in plain.items():
-            self.known[word] = b"".join(map(self.units.__getitem__, units))
-        others = [w for w in words if w not in plain]
-        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-
-    def _learn_units(self, units: list[str]) -> None:
+        return [np.frombuffer(b"".join([*map((self.units if p else self.known).__getitem__, parts), end]), "<u4")
+                for parts, p in zip(split, plain)]
+
+    def _learn(self, store: dict[str, bytes], texts: list[list[str]], encode) -> dict[str, bytes]:
+        """``store`` with all parts of ``texts``; a new one if it would grow too large."""
+        distinct = set().union(*texts)
+        new = distinct.difference(store)
+        if len(store) + len(new) > self.keep:
+            store, new = {}, distinct
+        store.update(encode(list(new)))
+        return store
+
+    def _encode_stretches(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return ((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(words, encoded))
+
+    def _encode_units(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
         """Encode units joined by spaces; each one's last id is a token that ends a word."""
         groups = [units[i:i + self.AT_ONCE] for i in range(0, len(units), self.AT_ONCE)]
         encoded = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
@@ -90,7 +92,7 @@ class WordTokenizer:
             ids = np.array(one.ids, "<u4")
             edges = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
             flat = ids.tobytes()
-            self.units.update((u, flat[a:b]) for u, a, b in zip(group, edges[:-1], edges[1:], strict=True))
+            yield from ((u, flat[a:b]) for u, a, b in zip(group, edges[:-1], edges[1:], strict=True))
 
 
 class Packer:
