@@ -71,8 +71,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     documents = _documents(spark, root)
     labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "toxic")
     held_out = fold(F.col("doc_id"), 4) == 2
-    labelled = documents.select("doc_id", "text").filter(~held_out).join(labels, "doc_id")
-    model = toxicity.train_toxicity(labelled)
+    model = toxicity.train_toxicity(documents, labels.filter(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"),
                               toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))

@@ -41,19 +41,23 @@ def fresh_name(df: DataFrame, stem: str) -> str:
     return name
 
 
-def labelled_sample(documents: DataFrame, label: str, per_label: int) -> tuple[pd.DataFrame, dict]:
-    """About ``per_label`` texts for each value of column ``label``, and the labels' counts.
+def hash_sample(rows: DataFrame, label: str, per_label: int) -> tuple[DataFrame, dict]:
+    """About ``per_label`` of ``rows`` for each value of column ``label``, and the labels' counts.
 
-    Rows are picked by a hash of ``doc_id``, so the sample is the same however
-    the table is partitioned. Rows with a null text or label are left out.
+    Rows are picked by a hash of ``doc_id``, so the sample is the same however the table is partitioned.
     """
-    known = documents.filter(F.col(label).isNotNull() & F.col("text").isNotNull())
-    counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     if not counts:
-        return pd.DataFrame({"text": [], label: []}), counts
-    scale = 1_000_000
+        return rows, counts
+    scale = 1 << 40
     limit = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(scale, scale * per_label // n))])
-    picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < limit[F.col(label)])
+    return rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < limit[F.col(label)]), counts
+
+
+def labelled_sample(documents: DataFrame, label: str, per_label: int) -> tuple[pd.DataFrame, dict]:
+    """The texts of a ``hash_sample``. Rows with a null text or label are left out."""
+    known = documents.filter(F.col(label).isNotNull() & F.col("text").isNotNull())
+    picked, counts = hash_sample(known, label, per_label)
     return picked.select("doc_id", "text", label).toPandas().sort_values(["doc_id", "text"], ignore_index=True), counts
 
 

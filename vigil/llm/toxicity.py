@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm import subword
-from vigil.llm.shared import labelled_sample
+from vigil.llm.shared import hash_sample
 
 WINDOW = 4
 TRAINING_DOCUMENTS = 2000  # of each label
@@ -114,12 +114,17 @@ def _line(margin: np.ndarray, label: np.ndarray, steps: int = 400) -> tuple[floa
     return float(a / spread), float(b - a * middle / spread)
 
 
-def train_toxicity(documents: DataFrame, per_label: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Train on a sample of ``documents`` (doc_id, text, toxic): about ``per_label`` rows of each label.
+def train_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Train on the texts of about ``per_label`` documents of each label.
 
-    With no labelled row at all, every score is close to 0.
+    ``labels`` has (doc_id, toxic). The sample is drawn from the labels alone and
+    sent to the scan of ``documents`` (doc_id, text), so no other text moves. With
+    no labelled text at all, every score is close to 0.
     """
-    sample, counts = labelled_sample(documents, "toxic", per_label)
+    known = labels.filter("toxic is not null and doc_id is not null").select("doc_id", "toxic")
+    chosen, counts = hash_sample(known, "toxic", per_label)
+    sample = documents.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id").toPandas()
+    sample = sample.sort_values(["doc_id", "text"], ignore_index=True)
     model = fit(list(sample["text"]), [int(x) for x in sample["toxic"]])
     if len(set(sample["toxic"])) < 2:
         return model
