@@ -268,18 +268,21 @@ def apache_event_ts(year: Column, month: Column, monthday: Column, time: Column,
     return text.try_cast("timestamp")
 
 
+def event_time(source_zone: str = "+03:00") -> Column:
+    """UTC instant written inside a structured record; null for other log types and unparsed lines."""
+    apache_ok = (F.col("log_type") == "apache_error") & F.col("severity").isNotNull()
+    syslog_ok = (F.col("log_type") == "syslog") & F.col("program").isNotNull()
+    return F.when(syslog_ok, syslog_event_ts(F.col("syslog_timestamp"), source_zone)).when(
+        apache_ok, apache_event_ts(F.col("year"), F.col("month"), F.col("monthday"), F.col("time"), source_zone))
+
+
 def log_event_times(lines: DataFrame, source_zone: str = "+03:00") -> DataFrame:
     """Event time written inside each parsed syslog or Apache line, and shipping delay."""
     s = structure_logs(lines)
-    apache_ok = (F.col("log_type") == "apache_error") & F.col("severity").isNotNull()
-    syslog_ok = (F.col("log_type") == "syslog") & F.col("program").isNotNull()
-    event_ts = F.when(
-        syslog_ok, syslog_event_ts(F.col("syslog_timestamp"), source_zone)
-    ).otherwise(
-        apache_event_ts(F.col("year"), F.col("month"), F.col("monthday"), F.col("time"), source_zone)
-    )
-    out = s.filter(apache_ok | syslog_ok).select(
-        "host", "source", "offset", "log_type", "ingest_ts", event_ts.alias("event_ts")
+    parsed = ((F.col("log_type") == "apache_error") & F.col("severity").isNotNull()) | (
+        (F.col("log_type") == "syslog") & F.col("program").isNotNull())
+    out = s.filter(parsed).select(
+        "host", "source", "offset", "log_type", "ingest_ts", event_time(source_zone).alias("event_ts")
     )
     return out.withColumn(
         "delay_s",
@@ -287,6 +290,28 @@ def log_event_times(lines: DataFrame, source_zone: str = "+03:00") -> DataFrame:
     )
 
 
+def error_lines(lines: DataFrame) -> DataFrame:
+    """Structured records tagged as errors: failing syslog lines and critical Apache ones."""
+    wanted = _tags(TAG_SYSLOG_ERROR, TAG_APACHE_CRITICAL)
+    return structure_logs(lines).filter(F.arrays_overlap("tags", wanted))
+
+
+def log_error_patterns(lines: DataFrame) -> DataFrame:
+    """Error lines across all hosts by what they say, numbers apart.
+
+    A pattern is the message without blanks at its ends and with ``#`` for each
+    run of digits, so the same fault on many addresses or ports is one row. It
+    shows how often a fault occurs, on how many hosts, and since when.
+    """
+    text = F.when(F.col("log_type") == "syslog", F.col("syslog_message")).otherwise(F.col("error_message"))
+    pattern = F.regexp_replace(F.trim(text), "[0-9]+", "#").alias("pattern")
+    by_host = error_lines(lines).groupBy("log_type", pattern, "host").agg(
+        F.count("*").alias("lines"), F.min("ingest_ts").alias("first_seen"), F.max("ingest_ts").alias("last_seen"))
+    return by_host.groupBy("log_type", "pattern").agg(
+        F.sum("lines").alias("lines"), F.count("host").alias("hosts"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
 def document_counts(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Records per index and in total: daily log indices plus the request index.
 

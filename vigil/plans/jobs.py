@@ -8,7 +8,7 @@ the lineage, so a lost executor never recomputes the job from raw input.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from vigil.sources.json_events import decode_json_events
 from vigil.sources.schemas import API_REQUESTS, HEALTH_EVENTS, JSON_REQUEST_EVENT
 from vigil.sources.storage import exists
 from vigil.sources.tables import api_logs
+from vigil.sources.text import file_lines, shipped_files
 
 STRUCTURED_SCHEMA = T.StructType([
     T.StructField("host", T.StringType()),
@@ -58,6 +59,11 @@ def log_ingest_batch(spark: SparkSession, lines: DataFrame, out: str) -> DataFra
     return sinks.read_daily_logs(spark, out, STRUCTURED_SCHEMA)
 
 
+def ingest_log_files(spark: SparkSession, files: str, log_types: Mapping[str, str], out: str) -> DataFrame:
+    """Structure, tag and store every line of the log files under ``files``; see ``shipped_files``."""
+    return log_ingest_batch(spark, file_lines(shipped_files(spark.read, files, log_types)), out)
+
+
 def write_daily_report(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Route structured records to <log_type>-<yyyy.MM.dd> folders and count what each holds."""
     written = log_ingest_batch(spark, lines, out)
@@ -83,12 +89,10 @@ def backfill_daily_logs(spark: SparkSession, lines: DataFrame, out: str,
         start, end = (F.lit(f"{d} 00:00:00").cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
         chosen = lines.filter((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < end))
         records = sinks._partitioned(sinks.with_index(logs.structure_logs(chosen)))
-        sinks.replace_day(records, out, sinks.LOG_DATE, day.strftime("%Y.%m.%d"), sinks.LOG_KIND)
+        sinks.replace_day(records, out, sinks.LOG_DATE, day.strftime("%Y.%m.%d"),
+                          sinks.LOG_KIND, sinks.LOG_LOAD)
     stamps = [d.strftime("%Y.%m.%d") for d in wanted]
-    full = T.StructType(list(STRUCTURED_SCHEMA.fields) + [
-        T.StructField(sinks.LOG_DATE, T.StringType()), T.StructField(sinks.LOG_KIND, T.StringType()),
-    ])
-    stored = spark.read.schema(full).parquet(out).filter(F.col(sinks.LOG_DATE).isin(*stamps))
+    stored = spark.read.schema(sinks.daily_schema(STRUCTURED_SCHEMA)).parquet(out).filter(F.col(sinks.LOG_DATE).isin(*stamps))
     return stored.select(*STRUCTURED_SCHEMA.fieldNames())
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import compliance, health, incidents, logs, metrics, requests as req, slo, transactions
+from vigil.operators import asof, compliance, health, incidents, logs, metrics, requests as req, slo, transactions
 from vigil.operators.sketches import heavy_hitter_clients as _heavy_hitters
-from vigil.plans import jobs
+from vigil.plans import jobs, summaries
+from vigil.plans.incident_reports import file_incident_reports
 from vigil.sources.json_events import decode_json_events as _decode
 from vigil.sources.storage import run_folder
 from vigil.sources.tables import api_logs, read_table
@@ -432,3 +433,37 @@ def endpoint_contract_violations_by_hour(spark, root):
 
 def container_restart_flapping(spark, root):
     return health.restart_flapping(_t(spark, root, "container_probes"))
+
+
+# ── Summaries and reports that build on stored results ───────────────────────
+
+def log_error_patterns(spark, root):
+    return logs.log_error_patterns(_t(spark, root, "log_lines"))
+
+
+def host_resources_at_errors(spark, root):
+    return asof.host_resources_at_errors(_t(spark, root, "log_lines"), _t(spark, root, "host_samples"))
+
+
+def dashboard_rollup(spark, root):
+    """Load every ingest day into a new request summary, one run a day, and read it back."""
+    requests = _t(spark, root, "api_requests")
+    out = run_folder(spark, "dashboard_rollup")
+    for day in summaries.ingest_days(requests):
+        summaries.load_request_day(requests, day, out)
+    return summaries.request_summary(spark, out)
+
+
+def latency_history(spark, root):
+    """Load every ingest day into new latency sketches and ask them for each week's percentiles."""
+    requests = _t(spark, root, "api_requests")
+    out = run_folder(spark, "latency_history")
+    for day in summaries.ingest_days(requests):
+        summaries.load_latency_day(requests, day, out)
+    weeks = summaries.latency_percentiles(spark, out, "week")
+    return weeks.select(F.to_date("start").alias("week_start"), "endpoint", "calls", "p50_ms", "p95_ms", "p99_ms")
+
+
+def incident_reports(spark, root):
+    tables = [_t(spark, root, name) for name in ("api_requests", "bank_transactions", "customers")]
+    return file_incident_reports(spark, *tables, run_folder(spark, "incident_reports"))

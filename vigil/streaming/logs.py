@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,28 +13,45 @@ from vigil.operators.logs import RAW_COLUMNS, structure_logs
 from vigil.sources import sinks
 from vigil.sources.json_events import decode_json_events
 from vigil.sources.schemas import LOG_LINES
+from vigil.sources.text import file_lines, shipped_files
 
 
 def _start(writer, trigger: dict | None, default: dict):
     return writer.trigger(**(trigger or default))
 
 
+def _store_daily(lines: DataFrame, to_lines: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+                 trigger: dict | None) -> StreamingQuery:
+    """Each micro-batch is a load of its own in the daily folders, named after the checkpoint and the batch."""
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_daily_logs(sinks.with_index(structure_logs(to_lines(batch))), out, f"{stream}-{batch_id}")
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start(writer, trigger, {"processingTime": "1 minute"}).start()
+
+
 def stream_log_pipeline(lines: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Structure, tag and route shipped lines into the daily folders as they arrive.
 
-    Stateless: each record depends only on its own line, so a micro-batch is
-    one narrow stage. The file sink's metadata log together with the
-    checkpoint makes a restart neither lose nor repeat output rows.
+    Stateless: each record depends only on its own line. A micro-batch that is
+    repeated after a restart replaces what it wrote before, so no row is lost or
+    doubled. Batch loads and backfills may write to the same folders.
     """
-    records = sinks._partitioned(sinks.with_index(structure_logs(lines)))
-    writer = (
-        records.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(sinks.LOG_DATE, sinks.LOG_KIND)
-        .outputMode("append")
-    )
-    return _start(writer, trigger, {"processingTime": "1 minute"}).start(out)
+    return _store_daily(lines, lambda batch: batch, out, checkpoint, trigger)
+
+
+def stream_log_files(spark: SparkSession, files: str, log_types: Mapping[str, str], out: str, checkpoint: str,
+                     max_files: int = 10_000, trigger: dict | None = None) -> StreamingQuery:
+    """Pick up log files as they appear, structure and tag every line, and store them in the daily folders.
+
+    ``files`` and ``log_types`` are as in ``shipped_files``. A line's ``ingest_ts`` is the
+    time of its micro-batch, which a repeated batch takes over.
+    """
+    rows = shipped_files(spark.readStream.option("maxFilesPerTrigger", max_files), files, log_types)
+    return _store_daily(rows, file_lines, out, checkpoint, trigger)
 
 
 def stream_dedupe_log_lines(lines: DataFrame, out: str, checkpoint: str, horizon: str = "1 hour",
