@@ -29,6 +29,7 @@ from vigil.llm.word_hashes import FACTOR, mix
 from vigil.sources.storage import run_folder
 
 SHARDS = 3
+BLOCKS = "lang string, words array<string>, ids binary"
 FOUND = "size int, left long, right long, lang string, word string, n long"
 _BLOCK = 8_000_000  # bytes of text that a task counts at once
 _FEWEST_BITS, _MOST_BITS, _BUCKET = 1 << 20, 1 << 28, 32768
@@ -76,18 +77,39 @@ def _bitmaps(reached: DataFrame, since: int) -> tuple[Bitmap, Bitmap]:
     return every, recent
 
 
+def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(lang, text) rows as blocks of many texts: their distinct words, and each word's number among these.
+
+    Number 0 stands for the end of a piece, across which no phrase reaches.
+    """
+    def block(lang: str, texts: list[bytes]) -> pd.DataFrame:
+        tokens = b".".join(texts).translate(_PLAIN).replace(b".", b" . ").split()
+        number = {w: i for i, w in enumerate(dict.fromkeys([b".", *tokens]))}
+        ids = np.fromiter(map(number.__getitem__, tokens), "<u4", len(tokens))
+        return pd.DataFrame({"lang": [lang], "words": [[w.decode("utf-8", "replace") for w in number]], "ids": [ids.tobytes()]})
+
+    held: dict[str, list[bytes]] = {}
+    size = 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"]):
+            held.setdefault(lang, []).append(text)
+            size += len(text)
+            if size >= _BLOCK:
+                for item in held.items():
+                    yield block(*item)
+                held, size = {}, 0
+    for item in held.items():
+        yield block(*item)
+
+
 def _scan(longest: int, count_words: bool, filters: tuple[Bitmap, Bitmap] | None):
-    """Counts of words (size 1), of all words together (size 0) and of active phrases in (lang, text) rows."""
+    """Counts of words (size 1), of all words together (size 0) and of active phrases in encoded blocks."""
 
     def rows(size: int, left: np.ndarray, right, lang, word, n) -> pd.DataFrame:
         return pd.DataFrame({"size": np.int32(size), "left": left.view(np.int64), "right": right, "lang": lang,
                              "word": word, "n": n})
 
-    def count(lang: str, texts: list[bytes]) -> Iterator[pd.DataFrame]:
-        tokens = b".".join(texts).translate(_PLAIN).replace(b".", b" . ").split()
-        number = {w: i for i, w in enumerate(dict.fromkeys([b".", *tokens]))}
-        ids = np.fromiter(map(number.__getitem__, tokens), np.int64, len(tokens))
-        words = np.array([w.decode("utf-8", "replace") for w in number], object)
+    def count(lang: str, words: np.ndarray, ids: np.ndarray) -> Iterator[pd.DataFrame]:
         key = phrase_keys(pd.util.hash_array(np.array([lang], object), categorize=False),
                           pd.util.hash_array(words, categorize=False))
         if count_words:
@@ -98,7 +120,7 @@ def _scan(longest: int, count_words: bool, filters: tuple[Bitmap, Bitmap] | None
             return
         every, recent = filters
         known, fresh = every.may_hold(key), recent.may_hold(key)
-        known[0] = False  # the end of a piece
+        known[0] = False
         at = np.flatnonzero(known[ids])
         key, fresh = key[ids[at]], fresh[ids[at]]
         for size in range(2, longest + 1):
@@ -112,18 +134,9 @@ def _scan(longest: int, count_words: bool, filters: tuple[Bitmap, Bitmap] | None
             fresh = recent.may_hold(key)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[str, list[bytes]] = {}
-        size = 0
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                held.setdefault(lang, []).append(text)
-                size += len(text)
-                if size >= _BLOCK:
-                    for item in held.items():
-                        yield from count(*item)
-                    held, size = {}, 0
-        for item in held.items():
-            yield from count(*item)
+            for lang, words, ids in zip(batch["lang"], batch["words"], batch["ids"]):
+                yield from count(lang, np.asarray(words, object), np.frombuffer(ids, "<u4"))
 
     return scan
 
@@ -139,11 +152,12 @@ def count_phrases(documents: DataFrame, least: int = 100, longest: int = 5, shar
     """
     spark = documents.sparkSession
     store = run_folder(spark, "phrases")
-    documents.select(
-        F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-        F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"),
-    ).write.partitionBy("shard").parquet(f"{store}/texts")
-    texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{store}/texts")
+    texts = documents.select(
+        F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts.mapInPandas(_encode, BLOCKS).withColumn(
+        "shard", F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(shards)).cast("int"),
+    ).write.partitionBy("shard").parquet(f"{store}/blocks")
+    blocks = spark.read.schema(f"{BLOCKS}, shard int").parquet(f"{store}/blocks")
 
     per_shard = [f"n{i}" for i in range(shards)]
     total = reduce(lambda a, b: a + b, [F.col(c) for c in per_shard])
@@ -151,7 +165,7 @@ def count_phrases(documents: DataFrame, least: int = 100, longest: int = 5, shar
     counts, filters, step = None, None, 0
     while True:
         now = per_shard[step % shards]
-        found = texts.filter(F.col("shard") == step % shards).select("lang", "text").mapInPandas(
+        found = blocks.filter(F.col("shard") == step % shards).drop("shard").mapInPandas(
             _scan(longest, step < shards, filters), FOUND)
         merged = found.withColumns({"seen": F.lit(step), "reached": F.lit(None).cast("int"),
                                     **{c: F.lit(0).cast("long") for c in per_shard}})
@@ -173,7 +187,7 @@ def count_phrases(documents: DataFrame, least: int = 100, longest: int = 5, shar
         if step >= shards and parts.filter(F.col("reached") >= step - shards).isEmpty():
             break
         filters = _bitmaps(parts, step - shards)
-    discard(spark, f"{store}/texts")
+    discard(spark, f"{store}/blocks")
     return settle(_in_words(counts.withColumn("n", total), longest), "phrases")
 
 
