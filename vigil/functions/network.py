@@ -36,3 +36,30 @@ def ip_origin(ip: Column) -> Column:
         .when(is_ipv4, F.lit("External"))
         .otherwise(F.lit(None).cast("string"))
     )
+
+
+def address_bits(address: Column) -> Column:
+    """An address as text of 32 (IPv4) or 128 (IPv6) binary digits; null for other text.
+
+    IPv6 may be written in any valid way: upper-case, with ``::`` for a run of
+    zeros, or with an IPv4 address at its end. Zones are not allowed.
+    """
+    def v4_bits(text: Column) -> Column:
+        parts = F.transform(F.split(text, r"\."), lambda p: p.try_cast("int"))
+        valid = text.rlike(_IPV4) & F.forall(parts, lambda p: p <= 255)
+        return F.when(valid, F.array_join(F.transform(parts, lambda p: F.lpad(F.bin(p.cast("long")), 8, "0")), ""))
+
+    # An IPv4 address at the end becomes the last two groups.
+    tail = v4_bits(F.regexp_extract(address, r":(\d+\.\d+\.\d+\.\d+)$", 1))
+    groups = F.when(address.contains("."), F.concat(
+        F.regexp_extract(address, r"^(.*:)[^:]*$", 1), F.conv(F.substring(tail, 1, 16), 2, 16), F.lit(":"),
+        F.conv(F.substring(tail, 17, 16), 2, 16))).otherwise(address)
+    sides = F.split(groups, "::")
+    left, right = (F.filter(F.split(F.coalesce(F.get(sides, F.lit(i)), F.lit("")), ":", -1),
+                            lambda g: g != "") for i in (0, 1))
+    given = F.size(left) + F.size(right)
+    well_formed = groups.rlike(r"^(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})*)?(?:::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})*)?)?$")
+    complete = F.when(F.size(sides) == 2, given <= 7).otherwise(given == 8)
+    every = F.concat(left, F.array_repeat(F.lit("0"), 8 - given), right)
+    v6_bits = F.array_join(F.transform(every, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), "")
+    return F.when(address.contains(":"), F.when(well_formed & complete, v6_bits)).otherwise(v4_bits(address))

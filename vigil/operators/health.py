@@ -319,6 +319,29 @@ def health_level_changes(samples: DataFrame) -> DataFrame:
     ).select("host", "check", "ts", "previous_level", "level", "value")
 
 
+def disk_fill_forecast(samples: DataFrame, limit: float = DISK_CRITICAL, window: str = "7 days",
+                       as_of: str | None = None) -> DataFrame:
+    """Days until each host's disk passes ``limit`` percent, from a straight line through its last readings.
+
+    The line is fitted by least squares to the readings of ``window`` up to ``as_of``
+    (the newest reading of all by default). A disk above the limit has 0 days left; one
+    that grows by less than 0.01 points a day has none. With fewer than two
+    readings there is no forecast.
+    """
+    now = F.lit(as_of).cast("timestamp") if as_of else samples.select(F.max("ts")).scalar()
+    value = F.when((F.col("ts") > now - F.expr(f"INTERVAL {window}")) & (F.col("ts") <= now) & ~F.isnan("disk_pct")
+                   & (F.abs("disk_pct") != float("inf")), F.col("disk_pct"))
+    single = samples.groupBy("host", "ts").agg(F.max(value).alias("disk_pct"))
+    day = (F.unix_micros("ts") - F.unix_micros(now)) / F.lit(86400e6)
+    line = single.groupBy("host").agg(
+        F.count("disk_pct").alias("readings"), F.regr_slope("disk_pct", day).alias("slope"),
+        F.regr_intercept("disk_pct", day).alias("level"))
+    fitted = F.col("readings") > 1
+    growth, current = F.when(fitted, F.col("slope")), F.when(fitted, F.col("level"))
+    left = F.when(current > limit, 0.0).when(growth >= 0.01, (limit - current) / growth)
+    return line.select("host", "readings", growth.alias("growth_per_day"), current.alias("current_pct"), left.alias("days_left"))
+
+
 def service_restart_outcomes(states: DataFrame) -> DataFrame:
     """Per service: readings found down, and how the recorded restarts went."""
     down = states.filter(F.col("active") == F.lit(False))
@@ -427,6 +450,19 @@ def restart_flapping(probes: DataFrame, n: int = 3) -> DataFrame:
 # Equivalent SQL (DuckDB dialect) over the stored tables, used to test the
 # operators above.
 
+DISK_FILL_FORECAST_SQL = """
+WITH n AS (SELECT max(ts) AS now FROM host_samples),
+r AS (SELECT host, ts, max(disk_pct) AS pct FROM host_samples, n
+      WHERE ts > now - INTERVAL 7 DAY AND isfinite(disk_pct) GROUP BY host, ts),
+l AS (SELECT host, count(*) AS readings, regr_slope(pct, (epoch_us(ts) - epoch_us(now)) / 86400e6) AS growth,
+             regr_intercept(pct, (epoch_us(ts) - epoch_us(now)) / 86400e6) AS pct FROM r, n GROUP BY host)
+SELECT h.host, COALESCE(l.readings, 0) AS readings, CASE WHEN readings > 1 THEN growth END AS growth_per_day,
+       CASE WHEN readings > 1 THEN pct END AS current_pct,
+       CASE WHEN readings < 2 OR readings IS NULL THEN NULL WHEN pct > 85 THEN 0.0
+            WHEN growth >= 0.01 THEN (85 - pct) / growth END AS days_left
+FROM (SELECT DISTINCT host FROM host_samples) h LEFT JOIN l USING (host)
+"""
+
 DISK_HEALTH_SQL = """
 SELECT host, timezone('UTC', ts) AS ts, disk_pct,
        CASE WHEN disk_pct > 85 THEN 'critical' WHEN disk_pct > 70 THEN 'warning' ELSE 'info' END AS level

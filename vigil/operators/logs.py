@@ -296,6 +296,12 @@ def error_lines(lines: DataFrame) -> DataFrame:
     return structure_logs(lines).filter(F.arrays_overlap("tags", wanted))
 
 
+def with_pattern(errors: DataFrame, source_zone: str = "+03:00") -> DataFrame:
+    """Add ``pattern``, an error line's message with ``#`` for each run of digits, and its ``event_ts``."""
+    text = F.when(F.col("log_type") == "syslog", F.col("syslog_message")).otherwise(F.col("error_message"))
+    return errors.withColumns({"pattern": F.regexp_replace(F.trim(text), "[0-9]+", "#"), "event_ts": event_time(source_zone)})
+
+
 def log_error_patterns(lines: DataFrame) -> DataFrame:
     """Error lines across all hosts by what they say, numbers apart.
 
@@ -303,9 +309,7 @@ def log_error_patterns(lines: DataFrame) -> DataFrame:
     run of digits, so the same fault on many addresses or ports is one row. It
     shows how often a fault occurs, on how many hosts, and since when.
     """
-    text = F.when(F.col("log_type") == "syslog", F.col("syslog_message")).otherwise(F.col("error_message"))
-    pattern = F.regexp_replace(F.trim(text), "[0-9]+", "#").alias("pattern")
-    by_host = error_lines(lines).groupBy("log_type", pattern, "host").agg(
+    by_host = with_pattern(error_lines(lines)).groupBy("log_type", "pattern", "host").agg(
         F.count("*").alias("lines"), F.min("ingest_ts").alias("first_seen"), F.max("ingest_ts").alias("last_seen"))
     return by_host.groupBy("log_type", "pattern").agg(
         F.sum("lines").alias("lines"), F.count("host").alias("hosts"),

@@ -101,6 +101,33 @@ def target_uptime(targets: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def metric_grid(samples: DataFrame, step_s: int = 15, staleness_s: int = 300, slice_s: int = 21600) -> DataFrame:
+    """All series on one time grid, each value carried forward until the next sample or until it is stale.
+
+    Grid times are multiples of ``step_s`` since the epoch. NaN ends a series until
+    its next value. Of several samples at one time the greatest counts. Each
+    sample fills the grid up to its successor, so nothing is joined; series are
+    cut into slices of ``slice_s`` seconds, which also see the first samples after
+    their end, so a long series is spread over many tasks.
+    """
+    at = F.unix_micros("ts")
+    slice_no = F.floor(at / (slice_s * 1_000_000))
+    into = at - slice_no * slice_s * 1_000_000
+    seen_by = F.when(into < staleness_s * 1_000_000, F.array(slice_no, slice_no - 1)).otherwise(F.array(slice_no))
+    single = samples.groupBy("instance", "metric", "ts").agg(F.max("value").alias("value")).select(
+        "*", slice_no.alias("own"), F.explode(seen_by).alias("slice"))
+    following = F.lead(at).over(Window.partitionBy("instance", "metric", "slice").orderBy("ts"))
+    stale = at + staleness_s * 1_000_000
+    ends = single.withColumn("until", F.least(F.coalesce(following, stale), stale)).filter("own = slice").filter(~F.isnan("value"))
+    step = F.lit(step_s * 1_000_000)
+    first = F.call_function("div", at + step - 1, step)
+    last = F.call_function("div", F.col("until") - 1, step)
+    filled = ends.withColumns({"first": first, "last": last}).filter(F.col("first") <= F.col("last"))
+    return filled.select("instance", "metric", F.explode(F.sequence("first", "last")).alias("g"), F.col("ts").alias("sample_ts"),
+                         "value").select("instance", "metric", F.timestamp_micros(F.col("g") * step).alias("grid_ts"),
+                                         "sample_ts", "value")
+
+
 # Equivalent SQL (DuckDB dialect) over the stored tables, used to test the
 # operators above. DuckDB, like Spark, orders NaN above every number; NaN
 # is recognised by its text, since DuckDB's isnan misses some NaN encodings.

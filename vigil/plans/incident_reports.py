@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigil.functions.network import ip_origin
 from vigil.functions.numeric import pct_truncated, safe_pct
 from vigil.operators.incidents import ORIGIN_SQL
+from vigil.operators.logs import error_lines, with_pattern
 
 REPORTS, BY_ENDPOINT, BY_ADDRESS = "reports", "errors_by_endpoint", "errors_by_address"
 
@@ -78,6 +79,28 @@ def file_incident_reports(spark: SparkSession, requests: DataFrame, transactions
     return spark.read.schema(reports.schema).parquet(f"{out}/{REPORTS}")
 
 
+def incident_log_patterns(requests: DataFrame, lines: DataFrame, target: float = 99, baseline_hours: int = 24) -> DataFrame:
+    """Error log patterns seen during each incident, set against the hours before it.
+
+    ``surge`` compares their lines per hour with those of the ``baseline_hours`` before the
+    incident, and is null for a pattern that is new. Incidents begin and end on
+    the hour, so lines are counted per hour once and meet incidents by equality.
+    """
+    incidents = breach_hours(requests, target).select("start", "end").distinct()
+    hour = F.expr("INTERVAL 1 HOUR")
+    hours = incidents.select("start", "end", F.explode(F.sequence(
+        F.col("start") - F.expr(f"INTERVAL {baseline_hours} HOURS"), F.col("end") - hour, hour)).alias("hour"))
+    counted = with_pattern(error_lines(lines)).groupBy(
+        _hour("event_ts").alias("hour"), "log_type", "pattern", "host").agg(F.count("*").alias("n"))
+    during = F.col("hour") >= F.col("start")
+    found = counted.join(hours, "hour").groupBy("start", "end", "log_type", "pattern").agg(
+        F.sum(F.when(during, F.col("n")).otherwise(0)).alias("lines"), F.count_distinct(F.when(during, F.col("host"))).alias("hosts"),
+        F.sum(F.when(~during, F.col("n")).otherwise(0)).alias("baseline_lines")).filter("lines > 0")
+    length = (F.unix_seconds("end") - F.unix_seconds("start")) / 3600
+    return found.withColumn("surge", F.when(F.col("baseline_lines") > 0, (F.col("lines") / length) / (
+        F.col("baseline_lines") / baseline_hours)))
+
+
 # The reports as SQL (DuckDB dialect) over the stored tables, used to test the job.
 INCIDENT_REPORTS_SQL = f"""
 WITH r AS (SELECT *, date_trunc('hour', timezone('UTC', "timestamp")) AS hour FROM api_requests),

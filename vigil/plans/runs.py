@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from vigil.operators import asof, compliance, health, incidents, logs, metrics, requests as req, slo, transactions
 from vigil.operators.sketches import heavy_hitter_clients as _heavy_hitters
+from vigil.operators.owners import client_owners as _client_owners
+from vigil.plans import compliance_history as audits
+from vigil.plans import incident_reports as reports
 from vigil.plans import jobs, summaries
-from vigil.plans.incident_reports import file_incident_reports
 from vigil.sources.json_events import decode_json_events as _decode
 from vigil.sources.storage import run_folder
 from vigil.sources.tables import api_logs, read_table
@@ -466,4 +468,30 @@ def latency_history(spark, root):
 
 def incident_reports(spark, root):
     tables = [_t(spark, root, name) for name in ("api_requests", "bank_transactions", "customers")]
-    return file_incident_reports(spark, *tables, run_folder(spark, "incident_reports"))
+    return reports.file_incident_reports(spark, *tables, run_folder(spark, "incident_reports"))
+
+
+def incident_log_patterns(spark, root):
+    return reports.incident_log_patterns(_t(spark, root, "api_requests"), _t(spark, root, "log_lines"))
+
+
+def client_owners(spark, root):
+    return _client_owners(_t(spark, root, "api_requests"), _t(spark, root, "client_networks"))
+
+
+def metric_grid(spark, root):
+    return metrics.metric_grid(_t(spark, root, "metric_samples"))
+
+
+def disk_fill_forecast(spark, root):
+    return health.disk_fill_forecast(_t(spark, root, "host_samples"))
+
+
+def compliance_history(spark, root):
+    """Load the audits week by week, in the order in which they were received, and read the history back."""
+    facts = _t(spark, root, "audit_facts")
+    out = run_folder(spark, "compliance_history")
+    week = F.date_trunc("week", "received_at")
+    for (start,) in facts.select(week.cast("string").alias("week")).distinct().orderBy("week").collect():
+        audits.load_audits(spark, facts.filter(week == F.lit(start).cast("timestamp")), out)
+    return audits.compliance_history(spark, out)

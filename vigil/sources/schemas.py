@@ -136,7 +136,18 @@ JSON_REQUEST_EVENT = T.StructType([
     T.StructField("is_error", T.BooleanType()),
 ])
 
+CLIENT_NETWORKS = T.StructType([
+    T.StructField("cidr", T.StringType()),
+    T.StructField("network", T.StringType()),
+    T.StructField("owner", T.StringType()),
+])
+
+# Facts of successive audits, with the time at which they were received.
+AUDIT_FACTS = T.StructType([*HOST_FACTS.fields, T.StructField("received_at", T.TimestampType())])
+
 TABLES = {
+    "client_networks": CLIENT_NETWORKS,
+    "audit_facts": AUDIT_FACTS,
     "api_requests": API_REQUESTS,
     "log_lines": LOG_LINES,
     "host_samples": HOST_SAMPLES,

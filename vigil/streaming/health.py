@@ -50,12 +50,12 @@ def _memory_writer(samples: DataFrame, processes: DataFrame, out: str, checkpoin
     """Events of memory-critical readings, each with its top process, whichever of the two arrives first.
 
     Both tables run through one query. A micro-batch stores its critical
-    readings and the largest process of each reading by hour, then writes anew
-    the events of the hours it touched from all that is stored for them. In
-    steady running that is the current hour. A late process corrects its
+    readings and the largest process of each reading by day, then writes anew
+    the events of the days it touched from all that is stored for them. In
+    steady running that is the current day, of whose readings few are critical. A late process corrects its
     reading's event and no event is missing or doubled.
     """
-    hour = F.date_format("ts", "yyyyMMddHH").cast("long").alias("part")
+    day = F.date_format("ts", "yyyyMMdd").cast("long").alias("part")
     both = samples.filter(_is_critical()).unionByName(processes, allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -64,19 +64,19 @@ def _memory_writer(samples: DataFrame, processes: DataFrame, out: str, checkpoin
         readings = batch.filter("memory_pct is not null").select(*HOST_SAMPLES.fieldNames())
         top = _top_processes(batch.filter("memory_pct is null").select(*PROCESS_SAMPLES.fieldNames()))
         for folder, rows in ((CRITICAL_READINGS, readings), (TOP_PROCESSES, top)):
-            rows.select("*", hour, F.lit(batch_id).alias("batch_id")).hint("rebalance", "part").write.mode(
+            rows.select("*", day, F.lit(batch_id).alias("batch_id")).hint("rebalance", "part").write.mode(
                 "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "batch_id").parquet(
                 f"{out}/{folder}")
-        hours = [r.part for r in batch.select(hour).distinct().collect()]
+        days = [r.part for r in batch.select(day).distinct().collect()]
         batch.unpersist()
 
         def stored(folder: str, schema: T.StructType) -> DataFrame:
             full = f"{schema.toDDL()}, part long, batch_id long"
-            return spark.read.schema(full).parquet(f"{out}/{folder}").filter(F.col("part").isin(hours)).select(
+            return spark.read.schema(full).parquet(f"{out}/{folder}").filter(F.col("part").isin(days)).select(
                 *schema.fieldNames())
 
         events = health.memory_events(stored(CRITICAL_READINGS, HOST_SAMPLES), stored(TOP_PROCESSES, PROCESS_SAMPLES))
-        events.select("*", F.date_format("timestamp", "yyyyMMddHH").cast("long").alias("part")).hint(
+        events.select("*", F.date_format("timestamp", "yyyyMMdd").cast("long").alias("part")).hint(
             "rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "part").parquet(f"{out}/{EVENTS}/stream={MEMORY_CRITICAL}")
 
