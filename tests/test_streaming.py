@@ -143,3 +143,15 @@ def test_recovery_stream_emits_once(spark, scratch):
 
     want = [tuple(r) for r in recovery_watch(requests(spark, rows), fixed).collect()]
     assert got == want
+
+
+def test_files_of_several_servers_may_cover_the_same_hours(spark, scratch):
+    land, out = f"{scratch}/land", f"{scratch}/out"
+    servers = [_req_rows(240, T + dt.timedelta(seconds=k)) for k in range(3)]  # two hours each, one file after another
+    for k, rows in enumerate(servers):
+        _land(requests(spark, rows), land, f"server-{k}")
+    allowed = 4 * 3600
+    _run(slo.stream_slo_timeseries(_stream(spark, API_REQUESTS, land), out, f"{scratch}/ckpt", disorder_s=allowed, trigger=DRAIN))
+    batch = requests(spark, [r for rows in servers for r in rows])
+    got = slo.slo_series_at_end_of_input(spark, out, batch, disorder_s=allowed).collect()
+    assert {r.bucket_start: r.requests for r in got} == {T: 360, T + dt.timedelta(hours=1): 360}

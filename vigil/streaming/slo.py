@@ -20,7 +20,8 @@ def on_time(requests: DataFrame, lateness: str) -> DataFrame:
 
 PART_SCHEMA = "bucket_start timestamp, response_ms int, requests long, errors long"
 PARTS = 4
-# Rows may arrive this far behind the latest ingest time, as from two files of one moment.
+# Rows may arrive this far behind the latest ingest time. Set it above the time that one server's files may be
+# behind another's, since rows further behind are not counted.
 DISORDER_S = 60
 
 
@@ -29,16 +30,17 @@ def _closes_at(lateness: str):
 
 
 def stream_slo_timeseries(requests: DataFrame, out: str, checkpoint: str, lateness: str = "30 minutes",
-                          trigger: dict | None = None) -> StreamingQuery:
+                          disorder_s: int = DISORDER_S, trigger: dict | None = None) -> StreamingQuery:
     """Hourly SLO series from the request stream; each hour is appended once it closes.
 
     A row counts only if it was ingested by its hour's end plus ``lateness``.
     An hour closes when the ingest time, not the client's clock, has passed that
-    moment, so a request stamped in the future closes nothing but its own hour.
+    moment by ``disorder_s`` seconds, so a request stamped in the future closes
+    nothing but its own hour, and servers may deliver the same hours one after another.
     The state holds counts per hour and response time, spread over ``PARTS``
     groups an hour; closed groups are appended and ``read_slo_series`` sums them up.
     """
-    rows = on_time(requests.withWatermark("ingested_at", f"{DISORDER_S} seconds"), lateness).select(
+    rows = on_time(requests.withWatermark("ingested_at", f"{disorder_s} seconds"), lateness).select(
         F.date_trunc("hour", "timestamp").alias("bucket_start"),
         F.pmod(F.coalesce("response_ms", F.lit(-1)), F.lit(PARTS)).alias("part"),
         (F.unix_micros(_closes_at(lateness)) / 1000).cast("long").alias("closes_ms"),
@@ -104,7 +106,7 @@ def read_slo_series(spark: SparkSession, out: str) -> DataFrame:
 
 
 def slo_series_at_end_of_input(spark: SparkSession, out: str, requests: DataFrame,
-                               lateness: str = "30 minutes") -> DataFrame:
+                               lateness: str = "30 minutes", disorder_s: int = DISORDER_S) -> DataFrame:
     """Closed hours plus the hours still open when a bounded input ends.
 
     At the end of a bounded input no later row can arrive, so the open hours
@@ -114,7 +116,7 @@ def slo_series_at_end_of_input(spark: SparkSession, out: str, requests: DataFram
     last_ms = requests.select((F.unix_micros(F.max("ingested_at")) / 1000).cast("long")).first()[0]
     if last_ms is None:
         return read_slo_series(spark, out)
-    last_ms -= 1000 * DISORDER_S + 1
+    last_ms -= 1000 * disorder_s + 1
     earliest = F.timestamp_millis(F.lit(last_ms)) - F.expr(f"INTERVAL {lateness}") - F.expr("INTERVAL 1 HOUR")
     still_open = on_time(requests, lateness).filter(F.col("timestamp") >= F.date_trunc("hour", earliest)).filter(
         (F.unix_micros(_closes_at(lateness)) / 1000).cast("long") >= last_ms)
