@@ -60,7 +60,7 @@ def test_lines_equal_brute_force(spark, rows):
     for i, text in rows:
         kept = []
         for line in (text or "").split("\n"):
-            tokens = _shingles(line, 5) if len(line.split()) >= 5 else set()
+            tokens = _shingles(line, 5)
             if not any(_similar(tokens, s) for s in seen):
                 kept.append(line)
             if tokens:
@@ -84,3 +84,36 @@ def test_partitions_without_any_duplicate(spark):
     documents = spark.createDataFrame([*rows, (98, copy, "x"), (99, copy + " twice", "x")], SCHEMA).repartitionByRange(8, "doc_id")
     assert documents.count() - keep_one_of_each_group(documents).count() == 1
     assert [r.doc_id for r in remove_repeated_lines(documents).filter("n_removed > 0").collect()] == [99]
+
+
+def test_large_clouds_equal_brute_force(spark):
+    """Two texts with many changed copies each, more than fit in two blocks, and copies of copies."""
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(300)]
+    bases = [rng.choices(words, k=50) for _ in range(2)]
+    rows = []
+    for i in range(1400):
+        text = list(bases[i % 7 == 0])
+        for _ in range(rng.randint(0, 3)):
+            text[rng.randrange(50)] = rng.choice(words)
+        rows.append((i, " ".join(text), "x"))
+    documents = spark.createDataFrame(rows, SCHEMA)
+    sets = [_shingles(t, 5) for _, t, _ in rows]
+    repeated = {i for i in range(len(rows)) if any(_similar(sets[i], sets[j]) for j in range(i))}
+    got = remove_repeated_lines(documents).filter("n_removed > 0").collect()
+    assert {r.doc_id for r in got} == repeated
+
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if _similar(sets[i], sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(documents).collect()} == dict(enumerate(group))
+
+
+def test_columns_with_the_names_used_inside(spark):
+    rows = [(1, "same line", 7, 8), (2, "same line", 9, 10)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _doc_id long, _dropped long")
+    got = {r.doc_id: (r.text, r._doc_id, r._dropped) for r in remove_repeated_lines(documents).collect()}
+    assert got == {1: ("same line", 7, 8), 2: ("", 9, 10)}

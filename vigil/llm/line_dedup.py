@@ -1,6 +1,7 @@
 """Removal of repeated and nearly repeated lines across documents, by an exact set-similarity join.
 
-A line is the set of its five-word shingles, its tokens. Equal sets are folded
+A line is the set of its five-word shingles, its tokens; a shorter line is one
+token of all its words, so only an equal line matches it. Equal sets are folded
 into one first. The others are joined on their prefixes: with tokens ordered
 from rare to frequent, two sets of the given similarity must share one of their
 first few tokens, so only those are compared. Lengths and the places of the
@@ -21,13 +22,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.components import connected_components
-from vigil.llm.near_duplicates import SMALL_BUCKET, deal_blocks, similar_sets
-from vigil.llm.shared import settle
+from vigil.llm.near_duplicates import SMALL_BUCKET, deal_blocks, deal_to_anchors, similar_sets
+from vigil.llm.shared import fresh_name, settle
 from vigil.llm.word_hashes import FACTOR, distinct, hash_words, key_filter, may_hold, mix
 
 TOKEN_WORDS, SIMILARITY_PCT = 5, 80
 # Tokens are counted in a table of fixed size, cut into slices. Tokens that share a counter share a rank.
 COUNTERS, SLICE = 1 << 22, 1 << 16
+# Keys of lines that a task remembers, one per place.
+SEEN = 1 << 16
 
 _TOKEN_BITS = 44
 _TOKEN = np.uint64((1 << _TOKEN_BITS) - 1)
@@ -38,7 +41,7 @@ class LineSets:
 
     ``text`` and ``line`` say where each set's line stands, ``owner`` and ``token``
     list the sets' tokens, ``size`` their number and ``key`` a hash of the whole set.
-    Lines of fewer than five words have no set.
+    Lines of one to four words are apart, with ``short_text``, ``short_line`` and ``short_key``.
     """
 
     def __init__(self, texts: list[str | None]):
@@ -47,6 +50,8 @@ class LineSets:
         counts = np.diff(np.r_[first, len(text)])
         long = counts >= TOKEN_WORDS
         self.text, self.line = text[first][long], line[first][long]
+        self.short_text, self.short_line = text[first][~long], line[first][~long]
+        self.short_key = _short_keys(hashed, first[~long], counts[~long])
         number = np.repeat(np.where(long, np.cumsum(long) - 1, -1), counts)
         n = max(0, len(hashed) - TOKEN_WORDS + 1)
         token = np.zeros(n, np.uint64)
@@ -62,6 +67,15 @@ class LineSets:
                     else np.zeros(0, np.uint64)).view(np.int64)
 
 
+def _short_keys(hashed: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of all words of each short line, given where it begins and how many words it has."""
+    key = counts.astype(np.uint64)
+    for i in range(TOKEN_WORDS - 1):
+        more = counts > i
+        key[more] = mix(key[more] * FACTOR + hashed[first[more] + i])
+    return key.view(np.int64)
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """A row per line with its set's key; and, with a null line, each task's token counts (up to 255), by slice."""
 
@@ -69,7 +83,8 @@ def _lines(documents: DataFrame) -> DataFrame:
         counts = np.zeros(COUNTERS, np.uint8)
         for batch in batches:
             sets = LineSets(list(batch["text"]))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[sets.text], "line": sets.line, "key": sets.key,
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[np.r_[sets.text, sets.short_text]],
+                                "line": np.r_[sets.line, sets.short_line], "key": np.r_[sets.key, sets.short_key],
                                 "counts": None})
             counter, times = np.unique(_counter(sets.token), return_counts=True)
             counts[counter] = np.minimum(counts[counter] + times, 255)
@@ -107,18 +122,28 @@ def _token_ranks(counts: DataFrame) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, ranks: np.ndarray, similarity_pct: int) -> DataFrame:
-    """The prefix of every line's set: its rarest tokens, as many as a similar set cannot all lack."""
+    """The prefix of every line's set: its rarest tokens, as many as a similar set cannot all lack.
+
+    Each task leaves out most copies of lines it has seen, so a line that many documents share stays small.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(SEEN, np.int64)
+        seen[0] = 1  # belongs to another place, so it stands for no key
         for batch in batches:
             sets = LineSets(list(batch["text"]))
+            slot = sets.key & (SEEN - 1)
+            new = np.zeros(len(sets.key), bool)
+            new[np.unique(sets.key, return_index=True)[1]] = True
+            new &= seen[slot] != sets.key
+            seen[slot] = sets.key
             # Tokens are already in order within a line, so a stable sort leaves ties in that order.
             rank = shared.value[_counter(sets.token)].astype(np.int64)
             order = np.argsort(sets.owner << 8 | rank, kind="stable")
             place = np.arange(len(order)) - sets.start[sets.owner]
             size = sets.size[sets.owner]
-            first = place <= size - -(-similarity_pct * size // 100)
+            first = (place <= size - -(-similarity_pct * size // 100)) & new[sets.owner]
             yield pd.DataFrame({"token": sets.token[order][first].view(np.int64), "key": sets.key[sets.owner[first]],
                                 "size": size[first], "place": place[first]})
 
@@ -147,7 +172,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
     """The lines (doc_id, line) that match an earlier line, in order of doc_id and line number from 0.
 
-    Lines of fewer than five words are never listed, nor are those of a null text or doc_id.
+    Lines without words are never listed, nor are those of a null text or doc_id.
     """
     found = settle(_lines(documents), "lines")
     ranks = _token_ranks(found.filter("line is null").select("key", "counts"))
@@ -203,21 +228,27 @@ def _later_in_clouds(clouds: DataFrame, sets: DataFrame, similarity_pct: int) ->
         matched = np.tril(similar_sets(list(group["tokens"]), similarity_pct), -1).any(axis=1)
         return group.loc[matched, ["key"]]
 
-    return deal_blocks(clouds, sets, "key").groupBy("cloud", "low", "high").applyInPandas(run, "key long")
+    anchored = deal_to_anchors(clouds, sets, "key", ["doc_id", "line"])
+    first = settle(anchored.groupBy("cloud", "low").applyInPandas(run, "key long").distinct(), "anchored_lines")
+    # A line known to go still has to be compared with later ones, but only with those not known to go.
+    members = clouds.join(first.withColumn("joined", F.lit(True)), "key", "left").fillna(False, "joined")
+    dealt = deal_blocks(members, sets, "key")
+    return first.union(dealt.groupBy("cloud", "low", "high").applyInPandas(run, "key long"))
 
 
 def remove_repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
     """The documents with their own columns, ``text`` without the lines that match an earlier one.
 
-    Adds ``n_lines`` and ``n_removed``. Null texts stay null. A text can become empty.
+    Adds ``n_lines`` and ``n_removed``, in place of columns of these names. Null texts stay null. A text can become empty.
     """
-    dropped = repeated_lines(documents, similarity_pct).groupBy(F.col("doc_id").alias("_doc_id")).agg(
-        F.collect_set("line").alias("_dropped"))
-    joined = documents.join(dropped, F.col("doc_id") == F.col("_doc_id"), "left")
+    number, lost = fresh_name(documents, "_doc_id"), fresh_name(documents, "_dropped")
+    dropped = repeated_lines(documents, similarity_pct).groupBy(F.col("doc_id").alias(number)).agg(
+        F.collect_set("line").alias(lost))
+    joined = documents.join(dropped, F.col("doc_id") == F.col(number), "left")
     lines = F.split(F.col("text"), "\n")
-    kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(F.col("_dropped"), i)), "\n")
+    kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(F.col(lost), i)), "\n")
     return joined.withColumns({
         "n_lines": F.coalesce(F.size(lines), F.lit(0)),
-        "n_removed": F.coalesce(F.size("_dropped"), F.lit(0)),
-        "text": F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept),
-    }).drop("_doc_id", "_dropped")
+        "n_removed": F.coalesce(F.size(lost), F.lit(0)),
+        "text": F.when(F.col(lost).isNull(), F.col("text")).otherwise(kept),
+    }).drop(number, lost)

@@ -9,9 +9,10 @@ through these steps:
 2. In small buckets all pairs are candidates. A pair must agree in a second
    band before its full sets are fetched and compared.
 3. Large buckets hold clouds of mutually similar documents, with far too many
-   pairs to list. Overlapping large buckets are merged into one cloud, dealt into
-   blocks, and two blocks at a time are compared on full sets. Only the
-   links that join something new leave such a task: fewer than it has members.
+   pairs to list. Overlapping large buckets are merged into one cloud and dealt into
+   blocks. Each block is compared with a few anchors of its cloud, which joins most
+   copies of a text. Those left out are then compared with all others, two blocks at
+   a time. Only links that join something new leave such a task: fewer than it has members.
 4. Confirmed links are joined into components.
 
 With 32 bands of 4 minima a pair of similarity 0.8 is missed with a chance of
@@ -35,7 +36,7 @@ from vigil.llm.word_hashes import FACTOR, distinct, hash_words, key_filter, may_
 
 SHINGLE_WORDS, SIMILARITY_PCT = 5, 80
 BANDS, ROWS = 32, 4
-SMALL_BUCKET, BLOCK = 16, 256
+SMALL_BUCKET, BLOCK, ANCHORS = 16, 256, 32
 
 _SEEDS = np.random.default_rng(2024).integers(1, 2**32, (2, BANDS * ROWS), dtype=np.uint64).astype(np.uint32)
 _MULTIPLIERS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
@@ -148,29 +149,67 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], similarity_pct: int) -> l
     return links
 
 
+def deal_to_anchors(members: DataFrame, sets: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Deal each cloud of more than two blocks into blocks, and add the cloud's anchors to every block.
+
+    ``members`` has ``key`` and cloud. Anchors are the first members, by the columns ``order`` of
+    ``sets``, of up to ``ANCHORS`` random parts. A group (cloud, low) holds a block and the anchors.
+    """
+    sizes = members.groupBy("cloud").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("blocks > 2")
+    dealt = members.join(sizes, "cloud").withColumn("low", F.pmod(F.xxhash64(key), F.col("blocks")).cast("int"))
+    anchors = (
+        dealt.join(sets.select(key, F.struct(*order).alias("place")), key)
+        .groupBy("cloud", "blocks", F.pmod(F.xxhash64(F.lit("part"), key), F.lit(ANCHORS)))
+        .agg(F.min_by(F.struct(key, "low"), "place").alias("first"))
+        .select("cloud", "first.*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .filter("other != low").select(key, "cloud", F.col("other").alias("low"))
+    )
+    return dealt.select(key, "cloud", "low").union(anchors).join(sets, key)
+
+
 def deal_blocks(members: DataFrame, sets: DataFrame, key: str) -> DataFrame:
-    """Deal the members (``key``, cloud) of each cloud into blocks, and give every two blocks a group.
+    """Deal the members (``key``, cloud, joined) of each cloud into blocks, and give every two blocks a group.
 
+    Members that are ``joined`` need no comparison with each other, so two blocks of them get no group.
     A group (cloud, low, high) holds the rows of ``sets`` of at most about ``2 * BLOCK`` members.
     """
-    sizes = members.groupBy("cloud").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = members.groupBy("cloud").agg(
+        F.ceil(F.count_if(~F.col("joined")) / BLOCK).cast("int").alias("open"),
+        F.ceil(F.count_if("joined") / BLOCK).cast("int").alias("closed")).filter("open > 0")
+    place = F.xxhash64(key)
     return (
         members.join(sizes, "cloud").join(sets, key)
-        .withColumn("own", F.pmod(F.xxhash64(key), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("own", F.when(F.col("joined"), F.col("open") + F.pmod(place, F.greatest("closed", F.lit(1))))
+                    .otherwise(F.pmod(place, F.col("open"))).cast("int"))
+        .withColumn("partners", F.col("open") + F.when(F.col("joined"), 0).otherwise(F.col("closed")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .select("cloud", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *sets.columns)
     )
 
 
 def _links_in_clouds(members: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
-    """Links among the members (doc_id, cloud) of each cloud, two blocks of it at a time."""
+    """Links that connect the similar members (doc_id, cloud) of each cloud.
+
+    Members are first compared with a few anchors and their own block. Most copies of one text
+    then form one component, and only the others are compared with the whole cloud.
+    """
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         links = link_sets(group["doc_id"].to_numpy(), list(group["shingles"]), similarity_pct)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    dealt = deal_blocks(members, sets, "doc_id")
-    return dealt.groupBy("cloud", "low", "high").applyInPandas(run, "a long, b long")
+    anchored = deal_to_anchors(members, sets, "doc_id", ["doc_id"])
+    first = settle(anchored.groupBy("cloud", "low").applyInPandas(run, "a long, b long"), "anchor_links")
+    component = connected_components(first).withColumnRenamed("node", "doc_id")
+    named = members.join(component, "doc_id", "left")
+    largest = (
+        named.filter("component is not null").groupBy("cloud", "component").count().filter(F.col("count") > BLOCK)
+        .groupBy("cloud").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    )
+    known = settle(named.join(largest, "cloud", "left").select(
+        "doc_id", "cloud", F.coalesce(F.col("component") == F.col("largest"), F.lit(False)).alias("joined")), "members")
+    dealt = deal_blocks(known, sets, "doc_id")
+    return first.union(dealt.groupBy("cloud", "low", "high").applyInPandas(run, "a long, b long"))
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS,
