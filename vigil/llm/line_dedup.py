@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.components import connected_components
 from vigil.llm.near_duplicates import SMALL_BUCKET, deal_blocks, deal_to_anchors, similar_sets
-from vigil.llm.shared import fresh_name, settle
+from vigil.llm.shared import fresh_name, settle, small_parts
 from vigil.llm.word_hashes import FACTOR, distinct, hash_words, key_filter, may_hold, mix
 
 TOKEN_WORDS, SIMILARITY_PCT = 5, 80
@@ -81,7 +81,7 @@ def _lines(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.uint8)
-        for batch in batches:
+        for batch in small_parts(batches):
             sets = LineSets(list(batch["text"]))
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[np.r_[sets.text, sets.short_text]],
                                 "line": np.r_[sets.line, sets.short_line], "key": np.r_[sets.key, sets.short_key],
@@ -131,7 +131,7 @@ def _prefixes(documents: DataFrame, ranks: np.ndarray, similarity_pct: int) -> D
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(SEEN, np.int64)
         seen[0] = 1  # belongs to another place, so it stands for no key
-        for batch in batches:
+        for batch in small_parts(batches):
             sets = LineSets(list(batch["text"]))
             slot = sets.key & (SEEN - 1)
             new = np.zeros(len(sets.key), bool)
@@ -156,7 +156,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(key_filter(wanted, "key"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_parts(batches):
             sets = LineSets(list(batch["text"]))
             keep = np.flatnonzero(may_hold(shared.value, sets.key))
             tokens = sets.token.view(np.int64)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.llm.components import connected_components
-from vigil.llm.shared import settle
+from vigil.llm.shared import settle, small_parts
 from vigil.llm.word_hashes import FACTOR, distinct, hash_words, key_filter, may_hold, mix
 
 SHINGLE_WORDS, SIMILARITY_PCT = 5, 80
@@ -81,7 +81,7 @@ def _describe(documents: DataFrame, words: int) -> DataFrame:
     schema = "doc_id long, n_shingles long, set_key binary, signature binary"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_parts(batches):
             sets = shingle_sets(list(batch["text"]), words)
             full = [i for i, s in enumerate(sets) if len(s)]
             signed = dict(zip(full, signatures([sets[i] for i in full]))) if full else {}
@@ -100,7 +100,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
     shared = documents.sparkSession.sparkContext.broadcast(key_filter(wanted, "doc_id"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_parts(batches):
             batch = batch[may_hold(shared.value, batch["doc_id"].to_numpy(np.int64))]
             sets = [s.view(np.int64) for s in shingle_sets(list(batch["text"]), words)]
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "shingles": pd.Series(sets, dtype=object)})

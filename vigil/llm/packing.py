@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from vigil.llm.shared import small_parts
+
 SEQUENCE_LENGTH, OPEN_WINDOWS, END_ID = 2048, 64, 1
 KEEP_WORDS = 200_000
 
@@ -172,9 +174,11 @@ def pack_documents(documents: DataFrame, definition: str, length: int = SEQUENCE
         return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A task has one core; the library's own threads would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, packer = WordTokenizer(shared.value), Packer(length, windows)
         number = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in small_parts(batches):
             encoded = tokenizer.encode(list(batch["text"]), end_id)
             doc_ids = [None if pd.isna(i) else int(i) for i in batch["doc_id"]]
             out = rows((s for i, ids in zip(doc_ids, encoded) for s in packer.add(i, ids)), number)

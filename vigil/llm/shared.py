@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from vigil.sources.tables import table_path
 
 # Rows per Arrow batch: texts can be long, so few rows at a time keep Python workers small.
 ARROW_ROWS = 500
+PART_CHARACTERS = 1 << 19
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -32,6 +35,17 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_parts(batches: Iterator[pd.DataFrame], characters: int = PART_CHARACTERS) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in parts of about ``characters`` of ``text``, so that long texts come few at a time.
+
+    A batch without rows is one part. A text longer than that stays whole.
+    """
+    for batch in batches:
+        part = batch["text"].str.len().fillna(0).cumsum() // characters if len(batch) else None
+        yield from [batch] if part is None else (
+            rows.reset_index(drop=True) for _, rows in batch.groupby(part, sort=False))
+
+
 def fresh_name(df: DataFrame, stem: str) -> str:
     """A column name that ``df`` does not have yet."""
     taken = {c.lower() for c in df.columns}
