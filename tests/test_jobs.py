@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -118,3 +119,17 @@ def test_compliance_audit_upserts_hosts(spark, scratch):
     report = {r.host: (r.missing_packages, r.status) for r in
               jobs.read_compliance_report(spark, f"{scratch}/r").collect()}
     assert report == {"a": (0, "non-compliant"), "b": (0, "non-compliant")}
+
+
+def test_compliance_report_has_few_folders_and_keeps_other_hosts(spark, scratch):
+    def audit(hosts, package):
+        facts = spark.createDataFrame([(h, D1, "package", package, None, None, None, None) for h in hosts], HOST_FACTS)
+        return {r.host: r.banned_packages for r in
+                jobs.compliance_audit(spark, facts, f"{scratch}/v", f"{scratch}/r").collect()}
+
+    hosts = [f"host-{i}" for i in range(300)]
+    assert audit([*hosts, None], "curl") == dict.fromkeys(hosts, 0)
+    assert audit([*hosts[:20], "new", None], "telnet") == dict.fromkeys([*hosts[:20], "new"], 1)
+    stored = [(r.host, r.banned_packages) for r in jobs.read_compliance_report(spark, f"{scratch}/r").collect()]
+    assert Counter(stored) == Counter([*((h, int(i < 20)) for i, h in enumerate(hosts)), ("new", 1), (None, 0)])
+    assert len([f for f in os.listdir(f"{scratch}/r") if "=" in f]) <= jobs.REPORT_BUCKETS

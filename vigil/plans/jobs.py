@@ -8,6 +8,7 @@ the lineage, so a lost executor never recomputes the job from raw input.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -277,16 +278,19 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+# Columns of the stored report besides its own: the audit that wrote the row, and the host's folder.
+REPORT_AUDIT, REPORT_BUCKET, REPORT_BUCKETS = "audit", "bucket", 64
+
 
 def compliance_audit(spark: SparkSession, facts: DataFrame, violations_table: str,
                      report_table: str) -> DataFrame:
     """Check every host, record each violation, and upsert one status row per host.
 
     Violations are computed once and checkpointed; the report counts them, so
-    the status is measured, never a constant. The report table is
-    partitioned by host and written with dynamic partition overwrite, so a
-    later audit replaces exactly the hosts it saw and leaves the others.
-    Returns this audit's report rows.
+    the status is measured, never a constant. The report table deals hosts into
+    a fixed number of folders. An audit rewrites those of its hosts, with its
+    own rows and the stored rows of the folders' other hosts. Returns this
+    audit's report rows.
     """
     missing = compliance.missing_packages(facts)
     banned = compliance.banned_packages(facts)
@@ -306,23 +310,36 @@ def compliance_audit(spark: SparkSession, facts: DataFrame, violations_table: st
         found.filter(F.col("kind") == "banned_package"),
         found.filter(F.col("kind") == "permission"),
     )
+    audit = uuid.uuid4().hex
+    fresh = report.withColumns({REPORT_BUCKET: F.pmod(F.xxhash64("host"), F.lit(REPORT_BUCKETS)).cast("int"),
+                                REPORT_AUDIT: F.lit(audit)}).checkpoint()
+    rows = fresh
+    if exists(spark, report_table):
+        touched = [r[0] for r in fresh.select(REPORT_BUCKET).distinct().collect()]
+        stored = _stored_report(spark, report_table).filter(F.col(REPORT_BUCKET).isin(touched))
+        audited = fresh.select(F.col("host").alias("audited"))
+        kept = stored.join(audited, F.col("host").eqNullSafe(F.col("audited")), "left_anti")
+        rows = fresh.unionByName(kept.checkpoint())  # the write replaces the files that these rows come from
     (
-        report.withColumn("host_key", F.col("host"))
-        .hint("rebalance", "host_key")
+        rows.hint("rebalance", REPORT_BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("host_key")
+        .partitionBy(REPORT_BUCKET)
         .parquet(report_table)
     )
-    hosts = facts.select("host").distinct()
-    stored = read_compliance_report(spark, report_table)
-    return stored.join(hosts, "host", "left_semi")
+    written = _stored_report(spark, report_table).filter(F.col(REPORT_AUDIT) == audit)
+    return written.filter(F.col("host").isNotNull()).select(*REPORT_SCHEMA.fieldNames())
+
+
+def _stored_report(spark: SparkSession, report_table: str) -> DataFrame:
+    return spark.read.schema(T.StructType([
+        *REPORT_SCHEMA.fields, T.StructField(REPORT_AUDIT, T.StringType()), T.StructField(REPORT_BUCKET, T.IntegerType()),
+    ])).parquet(report_table)
 
 
 def read_compliance_report(spark: SparkSession, report_table: str) -> DataFrame:
     """Current compliance status of every host ever audited."""
-    full = T.StructType(list(REPORT_SCHEMA.fields) + [T.StructField("host_key", T.StringType())])
-    return spark.read.schema(full).parquet(report_table).select(*REPORT_SCHEMA.fieldNames())
+    return _stored_report(spark, report_table).select(*REPORT_SCHEMA.fieldNames())
 
 
 # ── Metrics ──────────────────────────────────────────────────────────────────
