@@ -76,6 +76,24 @@ def test_files_stream_in_once_and_equal_the_batch_run(spark, scratch):
         (t, f"{t}-{dt.datetime.now(dt.timezone.utc):%Y.%m.%d}") for t in TYPES.values()}
 
 
+def test_many_files_take_few_listing_tasks_and_no_shuffle(spark, scratch):
+    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    for host in range(40):
+        _write(f"{scratch}/files", f"web-{host}", "/var/log/syslog", "1", b"x\n")
+    spark.conf.unset(tasks)
+    stream_log_files(spark, f"{scratch}/files", TYPES, f"{scratch}/daily", f"{scratch}/checkpoint",
+                     trigger=DRAIN).awaitTermination()
+    assert int(spark.conf.get(tasks)) <= 4 * spark.sparkContext.defaultParallelism
+    assert read_daily_logs(spark, f"{scratch}/daily", jobs.STRUCTURED_SCHEMA).count() == 40
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = file_lines(shipped_files(spark.read, f"{scratch}/files", TYPES))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_stream_batch_and_backfill_share_one_folder(spark, scratch):
     day = dt.timedelta(days=1)
     first = log_lines(spark, [("syslog", "a", "h", T0), ("syslog", "b", "h", T0 + day)])

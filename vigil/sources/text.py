@@ -85,8 +85,9 @@ def file_lines(files: DataFrame) -> DataFrame:
     blocks = files.filter("is_split").groupBy("file", "block").agg(
         F.sum(F.octet_length("message") + 1).alias("bytes"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block of a large file, so lines need no shuffle to find theirs.
     starts = blocks.select("file", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("start"))
-    placed = placed.join(starts, ["file", "block"], "left").withColumn(
+    placed = placed.join(F.broadcast(starts), ["file", "block"], "left").withColumn(
         "offset", F.col("offset") + F.coalesce("start", F.lit(0)))
     # Of a line that ends in \r\n the text source has left the \r; any other \r ends a line of its own.
     parts = F.split(F.regexp_replace("message", r"\r\z", ""), "\r")
