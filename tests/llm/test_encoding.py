@@ -48,3 +48,13 @@ def test_every_token_is_packed_once_without_padding(spark):
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum().tolist()[:-1]]
         assert sequence.length.sum() in {1 << i for i in range(12)}
     assert packing.pack_documents(documents.limit(0), packing.read_tokenizer()).count() == 0
+
+
+def test_a_full_word_store_keeps_the_words_in_use():
+    words = packing.WordTokenizer(packing.read_tokenizer(), keep=4)
+    words.encode(["one two three"], 1)
+    encoded, encode_units = [], words._encode_units
+    words._encode_units = lambda units: encoded.extend(units) or encode_units(units)
+    ids = words.encode(["two three four five"], 1)[0]
+    assert sorted(encoded) == ["five", "four"] and sorted(words.units) == ["five", "four", "three", "two"]
+    assert ids.tolist() == [*words.tokenizer.encode("two three four five", add_special_tokens=False).ids, 1]

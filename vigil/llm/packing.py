@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 from vigil.llm.shared import small_parts
 
 SEQUENCE_LENGTH, OPEN_WINDOWS, END_ID = 2048, 64, 1
-KEEP_WORDS = 200_000
+KEEP_WORDS = 400_000
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -46,7 +47,7 @@ class WordTokenizer:
     Plain Latin texts are split into the tokenizer's own units (runs of letters,
     single digits, runs of signs), and each distinct unit is encoded once. Of
     other texts each distinct stretch between spaces is, since such a tokenizer
-    treats every stretch alone. Both stores are emptied when they grow too large.
+    treats every stretch alone. A store that grows too large keeps only the parts in use.
     """
 
     PLAIN = re.compile(r"[ \n!-~À-ɏ]*")
@@ -74,11 +75,11 @@ class WordTokenizer:
                 for parts, p in zip(split, plain)]
 
     def _learn(self, store: dict[str, bytes], texts: list[list[str]], encode) -> dict[str, bytes]:
-        """``store`` with all parts of ``texts``; a new one if it would grow too large."""
+        """``store`` with all parts of ``texts``, and with nothing else if it would grow too large."""
         distinct = set().union(*texts)
         new = distinct.difference(store)
         if len(store) + len(new) > self.keep:
-            store, new = {}, distinct
+            store = {part: store[part] for part in distinct.difference(new)}
         store.update(encode(list(new)))
         return store
 
@@ -97,6 +98,12 @@ class WordTokenizer:
             yield from ((u, flat[a:b]) for u, a, b in zip(group, edges[:-1], edges[1:], strict=True))
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that its tasks share the words that are already encoded."""
+    return WordTokenizer(definition)
+
+
 class Packer:
     """Places pieces in a bounded number of open windows and hands out finished sequences."""
 
@@ -176,7 +183,7 @@ def pack_documents(documents: DataFrame, definition: str, length: int = SEQUENCE
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # A task has one core; the library's own threads would only hold memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, packer = WordTokenizer(shared.value), Packer(length, windows)
+        tokenizer, packer = _worker_tokenizer(shared.value), Packer(length, windows)
         number = TaskContext.get().partitionId() << 40
         for batch in small_parts(batches):
             encoded = tokenizer.encode(list(batch["text"]), end_id)
