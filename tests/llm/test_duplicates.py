@@ -7,7 +7,7 @@ import random
 import pytest
 
 from vigil.llm.components import connected_components
-from vigil.llm.line_dedup import remove_repeated_lines
+from vigil.llm.line_dedup import COUNTERS, remove_repeated_lines
 from vigil.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -117,3 +117,21 @@ def test_columns_with_the_names_used_inside(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, _doc_id long, _dropped long")
     got = {r.doc_id: (r.text, r._doc_id, r._dropped) for r in remove_repeated_lines(documents).collect()}
     assert got == {1: ("same line", 7, 8), 2: ("", 9, 10)}
+
+
+def test_tasks_return_at_most_a_byte_for_each_counter(spark, rows, monkeypatch):
+    """Token counts come back as ranks of one byte, also where a single task has them all."""
+    documents = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)
+    returned = []
+
+    def measured(collect):
+        def run(self, *args, **kwargs):
+            out = list(collect(self, *args, **kwargs))
+            returned.append(sum(len(v) for row in out for v in row if isinstance(v, (bytes, bytearray))))
+            return out
+        return run
+
+    for name in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(type(documents), name, measured(getattr(type(documents), name)))
+    remove_repeated_lines(documents)
+    assert 0 < max(returned) <= COUNTERS

@@ -43,6 +43,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node hangs on one other node, which itself hangs on none."""
-    up = edges.groupBy("u").agg(F.count("*").alias("parents"))
-    down = edges.select(F.col("v").alias("u")).distinct()
-    return up.filter("parents > 1").isEmpty() and up.join(down, "u", "left_semi").isEmpty()
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    links = ends.groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return links.filter("up > 1 or up > 0 and down > 0").isEmpty()

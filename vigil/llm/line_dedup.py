@@ -103,21 +103,29 @@ def _counter(token: np.ndarray) -> np.ndarray:
 def _token_ranks(counts: DataFrame) -> np.ndarray:
     """For each counter how frequent its tokens are in all documents, on a logarithmic scale, from (key, counts)."""
 
-    def add(kind: type):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = {}
-            for batch in batches:
-                for key, part in zip(batch["key"], batch["counts"]):
-                    total[key] = total.get(key, np.uint64(0)) + np.frombuffer(part, kind).astype(np.uint64)
-            yield pd.DataFrame({"key": list(total), "counts": [t.tobytes() for t in total.values()]})
-        return run
-
-    # The first sum shrinks what is shuffled: each task reads the counts of many earlier ones.
-    schema = "key long, counts binary"
-    rows = counts.mapInPandas(add(np.uint8), schema).repartition("key").mapInPandas(add(np.uint64), schema)
+    def add(batches: Iterator[pd.DataFrame], kind: type) -> dict[int, np.ndarray]:
+        total = {}
+        for batch in batches:
+            for key, part in zip(batch["key"], batch["counts"]):
+                total[key] = total.get(key, np.uint64(0)) + np.frombuffer(part, kind).astype(np.uint64)
+        return total
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = add(batches, np.uint8)
+        yield pd.DataFrame({"key": list(total), "counts": [t.tobytes() for t in total.values()]})
+
+    def logarithms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = add(batches, np.uint64)
+        yield pd.DataFrame({"key": list(total), "ranks": [
+            (4 * np.log2(t + 1.0)).astype(np.uint8).tobytes() for t in total.values()]})
+
+    # The first sum shrinks what is shuffled: each task reads the counts of many earlier ones. Only ranks, one byte
+    # for each counter, leave the tasks: the sums take eight times as much, all at once if one task has every slice.
+    rows = (counts.mapInPandas(sums, "key long, counts binary").repartition("key")
+            .mapInPandas(logarithms, "key long, ranks binary"))
     ranks = np.zeros(COUNTERS, np.uint8)
-    for key, total in rows.toLocalIterator():
-        ranks[key * SLICE:(key + 1) * SLICE] = 4 * np.log2(np.frombuffer(total, np.uint64) + 1.0)
+    for key, part in rows.collect():
+        ranks[key * SLICE:(key + 1) * SLICE] = np.frombuffer(part, np.uint8)
     return ranks
 
 
@@ -210,11 +218,12 @@ def repeated_lines(documents: DataFrame, similarity_pct: int = SIMILARITY_PCT) -
         pairs.join(left, "a").join(right, "b")
         .filter(100 * common >= similarity_pct * (F.size("left") + F.size("right") - common))
         .select(F.when(F.col("at_a") > F.col("at_b"), F.col("a")).otherwise(F.col("b")).alias("key"))
-        .union(_later_in_clouds(clouds, sets, similarity_pct)).distinct()
     )
+    if not clouds.isEmpty():  # without clouds these joins would only cost memory for their plans and broadcasts
+        later = later.union(_later_in_clouds(clouds, sets, similarity_pct))
     return (
         lines.join(firsts.select("key", F.struct("doc_id", "line").alias("first")), "key")
-        .join(later.withColumn("matched", F.lit(True)), "key", "left")
+        .join(later.distinct().withColumn("matched", F.lit(True)), "key", "left")
         .filter(F.col("matched") | (F.struct("doc_id", "line") > F.col("first")))
         .select("doc_id", "line")
     )

@@ -255,7 +255,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS,
         .filter(100 * common >= similarity_pct * (F.size("left") + F.size("right") - common))
         .select("a", "b")
     )
-    groups = connected_components(confirmed.union(_links_in_clouds(clouds, full, similarity_pct)))
+    if not clouds.isEmpty():  # without clouds these joins would only cost memory for their plans and broadcasts
+        confirmed = confirmed.union(_links_in_clouds(clouds, full, similarity_pct))
+    groups = connected_components(confirmed)
 
     component = sets.select("set_key", F.col("doc_id").alias("first")).join(
         groups.withColumnRenamed("node", "first"), "first", "left"
